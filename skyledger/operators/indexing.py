@@ -1,0 +1,37 @@
+"""Dense, ordered row numbers computed in parallel, without a single-partition window."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from skyledger.session import checkpoint_root
+
+
+def dense_index(values: DataFrame, column: str, index_col: str = "idx") -> DataFrame:
+    """Number the distinct values of ``column`` 0..n-1 in ascending order.
+
+    Values are range-partitioned and numbered within each partition; each
+    partition's offset is the running total of the earlier partitions' sizes,
+    a table with one row per partition (bounded by the partition count, so it
+    is broadcast).  The result is checkpointed so that a recomputed task sees
+    the same numbering.
+    """
+    checkpoint_root(values.sparkSession)
+    distinct = values.select(column).where(F.col(column).isNotNull()).distinct()
+    ranged = distinct.repartitionByRange(column).withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(column)) - 1
+    )
+    sizes = local.groupBy("_part").agg(F.count("*").alias("_size"))
+    offsets = sizes.withColumn(
+        "_offset",
+        F.coalesce(
+            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    ).select("_part", "_offset")
+    indexed = local.join(F.broadcast(offsets), "_part").select(
+        column, (F.col("_offset") + F.col("_local")).cast("long").alias(index_col)
+    )
+    return indexed.checkpoint(eager=True)

@@ -70,7 +70,7 @@ def _key(row):
     return tuple((x is None, repr(type(x)), round(x, 4) if isinstance(x, float) else str(x)) for x in row)
 
 
-def assert_same(spark_df, root: str, sql: str, ordered: bool = False, tol: float = 1e-6):
+def assert_same(spark_df, root: str, sql: str, ordered: bool = False, tol: float = 1e-6, order_cols: int | None = None):
     got = spark_df.toPandas()
     exp = duck(root, sql)
     cols = list(got.columns)
@@ -78,9 +78,11 @@ def assert_same(spark_df, root: str, sql: str, ordered: bool = False, tol: float
     kinds = [f.dataType.simpleString() for f in spark_df.schema.fields]
     g = rows_of(got, cols, kinds)
     e = rows_of(exp, cols, kinds)
-    if not ordered:
-        g = sorted(g, key=_key)
-        e = sorted(e, key=_key)
+    if ordered:
+        n = order_cols or len(cols)
+        assert [r[:n] for r in g] == [r[:n] for r in e], "row order differs"
+    g = sorted(g, key=_key)
+    e = sorted(e, key=_key)
     assert len(g) == len(e), f"row count {len(g)} != {len(e)}"
     bad = []
     for a, b in zip(g, e):
