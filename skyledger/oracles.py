@@ -80,6 +80,11 @@ def statements(run_ts: dt.datetime = DEFAULT_RUN_TS) -> dict[str, str]:
         "backfill_window": window,
         "backfill_plan": load(PLANS, "backfill_plan", window=window),
     }
+    out["daily_run_replay"] = load(
+        OPS, "daily_run_replay",
+        enriched=load(OPS, "silver_enrich", run_ts=run_ts),
+        rollup=load(OPS, "daily_rollup", run_ts=run_ts, cleaned="replay_rows"),
+    )
     for stage, name in [
         ("row_count", "row_count_check"),
         ("null_check", "null_check"),

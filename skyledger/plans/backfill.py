@@ -8,9 +8,16 @@ Spark jobs, never a loop of per-day jobs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions import weather as W
+from skyledger.operators import quality
+from skyledger.operators.enrich import silver_enrich
+from skyledger.sources import payloads as P
+
 
 def backfill_window(requests: DataFrame) -> DataFrame:
     """Each request resolved to first and last day and a mode, or marked invalid."""
@@ -62,3 +69,58 @@ def backfill_plan(requests: DataFrame, raw: DataFrame, daily: DataFrame) -> Data
         | ((F.col("mode") == "rebuild") & F.col("in_raw"))
     )
     return flagged.where(keep)
+
+
+def fetched_rows(payloads: DataFrame, locations: DataFrame, days: DataFrame) -> DataFrame:
+    """Raw rows a backfill lands for the given days: one chosen payload per location and day.
+
+    The chosen payload is the valid one requested last (ties: greatest id).
+    Rows are stamped 00:00 at UTC+8 of their day, the mark of a backfilled batch.
+    """
+    wanted = payloads.join(days.select(F.col("day").alias("batch_day")), "batch_day", "left_semi")
+    chosen = P.chosen_payloads(wanted, locations)
+    rows = P.explode_payloads(chosen, locations).withColumn("ingested_at", W.local_midnight("batch_day"))
+    return P.as_raw_rows(rows)
+
+
+def request_days(requests: DataFrame, raw: DataFrame, daily: DataFrame) -> DataFrame:
+    """Plan rows of all valid requests (request_id, day, mode, in_raw, in_daily)."""
+    return backfill_plan(requests, raw, daily)
+
+
+def backfill_summary(requests: DataFrame, payloads: DataFrame, locations: DataFrame, raw: DataFrame,
+                     daily: DataFrame) -> DataFrame:
+    """Per valid request and planned day: OK, WARN (a check failed) or SKIPPED (no usable payload).
+
+    Rebuild days are checked on the day's stored raw rows; missing and force
+    days on the rows their chosen payloads yield, each day taken as one batch.
+    All requests and days are checked in one job, keyed by (request_id, day).
+    """
+    plan = backfill_plan(requests, raw, daily).select("request_id", "day", "mode")
+    keys = ["request_id", "day"]
+    rebuild = plan.where(F.col("mode") == "rebuild")
+    stored = rebuild.join(raw.withColumnRenamed("batch_day", "day"), "day").withColumn("batch_day", F.col("day"))
+    fetch_plan = plan.where(F.col("mode") != "rebuild")
+    fetch_days = fetch_plan.select("day").distinct()
+    landed = fetched_rows(payloads, locations, fetch_days).withColumnRenamed("batch_day", "day")
+    fetched = fetch_plan.join(landed, "day").withColumn("batch_day", F.col("day"))
+    rows = stored.drop("mode").unionByName(fetched.drop("mode"))
+    wide = quality.check_results(rows, locations, keys, batches=plan.select(*keys))
+    verdict = wide.select(
+        *keys,
+        F.col("rows_checked"),
+        (
+            (F.col("row_count_issues") == 0) & (F.col("null_check_issues") == 0)
+            & (F.col("temperature_range_issues") == 0) & (F.col("city_completeness_issues") == 0)
+            & (F.col("duplicate_check_issues") == 0)
+        ).alias("_healthy"),
+    )
+    out = plan.join(verdict, keys, "left")
+    skipped = (F.col("mode") != "rebuild") & (F.coalesce(F.col("rows_checked"), F.lit(0)) == 0)
+    status = F.when(skipped, "SKIPPED").when(F.col("_healthy"), "OK").otherwise("WARN")
+    note = (
+        F.when(skipped, "API returned no data")
+        .when(F.col("_healthy"), "All checks passed")
+        .otherwise("Some checks failed")
+    )
+    return out.select("request_id", "day", status.alias("status"), note.alias("note"))

@@ -83,7 +83,7 @@ def ingest_payloads(lake: Lake, run_ts: dt.datetime, day: dt.date | None = None)
 
     label = _label(run_ts, str(day) if day else "all")
     days = run_recorded(lake, "ingest", label, lambda: _ingest_selection(lake, day), apply)
-    return lake.read("weather_raw").join(days.distinct(), "batch_day", "left_semi")
+    return lake.rows_of("weather_raw", days.select("batch_day").distinct(), "batch_day")
 
 
 # -- transform ------------------------------------------------------------
@@ -126,9 +126,8 @@ def transform_batches(lake: Lake, run_ts: dt.datetime) -> DataFrame:
         _rewrite_cleaned(lake, batches, enriched)
 
     batches = run_recorded(lake, "transform", _label(run_ts), select, apply)
-    return lake.read("weather_cleaned").join(
-        batches.select("ingested_at", "batch_day").distinct(), ["ingested_at", "batch_day"], "left_semi"
-    )
+    keys = batches.select("ingested_at", "batch_day").distinct()
+    return lake.rows_of("weather_cleaned", keys, ["ingested_at", "batch_day"])
 
 
 # -- daily summaries ------------------------------------------------------
@@ -159,7 +158,7 @@ def gold_refresh(lake: Lake, run_ts: dt.datetime, gate=None) -> DataFrame:
         lake.replace_partitions("weather_daily", stable(rollup_days(lake, days, stamp)))
 
     days = run_recorded(lake, "gold", _label(run_ts), select, apply)
-    return lake.read("weather_daily").join(days.select("day").distinct(), "day", "left_semi")
+    return lake.rows_of("weather_daily", days.select("day").distinct(), "day")
 
 
 def gold_upsert_days(lake: Lake, days: list[dt.date], run_ts: dt.datetime) -> DataFrame:

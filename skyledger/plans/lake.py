@@ -29,6 +29,11 @@ class Lake:
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    def rows_of(self, name: str, keep: DataFrame, on) -> DataFrame:
+        """Rows of table ``name`` matching ``keep`` on ``on``, in the table's column order."""
+        cols = schemas.column_names(schemas.TABLES[name])
+        return self.read(name).join(keep, on, "left_semi").select(*cols)
+
     def path(self, name: str) -> str:
         return table_path(self.root, name)
 

@@ -9,13 +9,19 @@ values a scheduled run would use and can be overridden by keyword.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.operators import hourly, layers, quality, reports, revisions
 from skyledger.operators.enrich import silver_enrich
 from skyledger.operators.rollup import daily_rollup
 from skyledger.plans import backfill as backfill_plans
+from skyledger.plans import incremental as inc
+from skyledger.plans import repair, replay
+from skyledger.plans.lake import Lake
+from skyledger.session import checkpoint_root
 from skyledger.sources import payloads as P
 from skyledger.sources.tables import read_table
 from skyledger.sqltext import DEFAULT_RUN_TS
@@ -301,3 +307,87 @@ def backfill_plan_query(spark, root) -> DataFrame:
     return backfill_plans.backfill_plan(
         _t(spark, root, "backfill_requests"), _t(spark, root, "weather_raw"), _t(spark, root, "weather_daily")
     )
+
+
+def backfill_summary_query(spark, root) -> DataFrame:
+    return backfill_plans.backfill_summary(
+        _t(spark, root, "backfill_requests"), _t(spark, root, "payloads"), _t(spark, root, "locations"),
+        _t(spark, root, "weather_raw"), _t(spark, root, "weather_daily"),
+    )
+
+
+def daily_run_replay_query(spark, root, gate=None) -> DataFrame:
+    return replay.daily_run_replay(_t(spark, root, "weather_raw"), _t(spark, root, "locations"), gate)
+
+
+# Jobs that write.  Each runs on a fresh lake seeded from ``root`` inside the
+# session's shared checkpoint folder, so the source tables are never changed.
+
+
+def fresh_lake(spark, root) -> Lake:
+    base = checkpoint_root(spark)
+    return Lake.seed(spark, root, f"{base}/lakes/{uuid.uuid4().hex}")
+
+
+def ingest_payloads_query(spark, root, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    return inc.ingest_payloads(fresh_lake(spark, root), run_ts)
+
+
+def transform_batches_query(spark, root, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    return inc.transform_batches(fresh_lake(spark, root), run_ts)
+
+
+def gold_refresh_query(spark, root, run_ts: dt.datetime = DEFAULT_RUN_TS, gate=None) -> DataFrame:
+    return inc.gold_refresh(fresh_lake(spark, root), run_ts, gate)
+
+
+def quality_audit_query(spark, root, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    return inc.quality_audit(fresh_lake(spark, root), run_ts)
+
+
+def newest_payload_day(spark, root):
+    return _t(spark, root, "payloads").select(F.max("batch_day")).first()[0]
+
+
+def daily_run_query(spark, root, day: dt.date | None = None, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    day = day or newest_payload_day(spark, root)
+    return inc.daily_run(fresh_lake(spark, root), day, run_ts)
+
+
+def gold_upsert_days_query(spark, root, days: list[dt.date] | None = None,
+                           run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    if days is None:
+        newest = _t(spark, root, "weather_daily").select(F.max("day")).first()[0]
+        days = [newest - dt.timedelta(days=i) for i in range(3)] + [newest + dt.timedelta(days=1)]
+    return inc.gold_upsert_days(fresh_lake(spark, root), days, run_ts)
+
+
+def pick_request(spark, root, modes: list[str], need_payloads: bool) -> int | None:
+    """The valid request of the given modes whose window overlaps the most usable days (ties: lowest id)."""
+    plan = backfill_plans.backfill_plan(
+        _t(spark, root, "backfill_requests"), _t(spark, root, "weather_raw"), _t(spark, root, "weather_daily")
+    ).where(F.col("mode").isin(modes))
+    if need_payloads:
+        valid = P.valid_payloads(_t(spark, root, "payloads"), _t(spark, root, "locations"))
+        plan = plan.join(valid.select(F.col("batch_day").alias("day")).distinct(), "day", "left_semi")
+    best = plan.groupBy("request_id").count().orderBy(F.col("count").desc(), "request_id").first()
+    return best["request_id"] if best else None
+
+
+def backfill_missing_query(spark, root, request_id: int | None = None,
+                           run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    request_id = request_id if request_id is not None else pick_request(spark, root, ["missing"], True)
+    return repair.backfill_missing(fresh_lake(spark, root), request_id, run_ts)
+
+
+def backfill_force_query(spark, root, request_id: int | None = None,
+                         run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    if request_id is None:
+        request_id = pick_request(spark, root, ["force", "missing"], True)
+    return repair.backfill_force(fresh_lake(spark, root), request_id, run_ts)
+
+
+def rebuild_from_bronze_query(spark, root, request_id: int | None = None,
+                              run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    request_id = request_id if request_id is not None else pick_request(spark, root, ["rebuild"], False)
+    return repair.rebuild_from_bronze(fresh_lake(spark, root), request_id, run_ts)
