@@ -23,6 +23,7 @@ from skyledger.plans import repair, replay
 from skyledger.plans.lake import Lake
 from skyledger.session import checkpoint_root
 from skyledger.sources import payloads as P
+from skyledger.streaming import jobs as S
 from skyledger.sources.tables import read_table
 from skyledger.sqltext import DEFAULT_RUN_TS
 
@@ -391,3 +392,45 @@ def rebuild_from_bronze_query(spark, root, request_id: int | None = None,
                               run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     request_id = request_id if request_id is not None else pick_request(spark, root, ["rebuild"], False)
     return repair.rebuild_from_bronze(fresh_lake(spark, root), request_id, run_ts)
+
+
+# Streams, run until the landed input is consumed.  Output and checkpoints go
+# to a new folder under the session's shared checkpoint folder.
+
+
+def _stream_dirs(spark) -> tuple[str, str]:
+    base = f"{checkpoint_root(spark)}/streams/{uuid.uuid4().hex}"
+    return f"{base}/out", f"{base}/checkpoints"
+
+
+def streaming_ingest_payloads_query(spark, root) -> DataFrame:
+    out, ckpt = _stream_dirs(spark)
+    for q in S.ingest_payloads_stream(spark, root, out, ckpt, _t(spark, root, "locations")):
+        S.run_to_end(q)
+    return S.read_output(spark, out, "weather_raw_stream")
+
+
+def streaming_daily_rollup_query(spark, root) -> DataFrame:
+    out, ckpt = _stream_dirs(spark)
+    S.run_to_end(S.daily_rollup_stream(spark, root, out, ckpt))
+    return S.read_output(spark, out, "weather_daily_stream")
+
+
+def streaming_quality_monitor_query(spark, root) -> DataFrame:
+    out, ckpt = _stream_dirs(spark)
+    locations = _t(spark, root, "locations")
+    S.run_to_end(S.quality_monitor_stream(spark, root, out, ckpt, locations))
+    S.flush_quality_monitor(spark, out, locations)
+    return S.read_output(spark, out, "monitor_results").drop("epoch")
+
+
+def streaming_latest_reading_query(spark, root) -> DataFrame:
+    out, ckpt = _stream_dirs(spark)
+    S.run_to_end(S.latest_reading_stream(spark, root, out, ckpt))
+    return S.read_output(spark, out, "latest_reading")
+
+
+def streaming_extreme_alerts_query(spark, root) -> DataFrame:
+    out, ckpt = _stream_dirs(spark)
+    S.run_to_end(S.extreme_alerts_stream(spark, root, out, ckpt))
+    return S.read_output(spark, out, "extreme_alerts").drop("epoch")

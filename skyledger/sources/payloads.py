@@ -36,11 +36,14 @@ def _decodable() -> Column:
     return ok & (F.pmod(e - s, F.when(i > 0, i)) == 0)
 
 
-def classify_payloads(payloads: DataFrame, locations: DataFrame) -> DataFrame:
-    """Distinct payloads with ``reason`` (null when valid) and ``expected_steps``."""
+def classify_payloads(payloads: DataFrame, locations: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Distinct payloads with ``reason`` (null when valid) and ``expected_steps``.
+
+    A stream removes copies itself (within a watermark) and passes ``dedupe=False``.
+    """
     known = locations.select("location_id").where(F.col("location_id").isNotNull()).distinct()
     known = known.withColumn("_known", F.lit(True))
-    p = distinct_payloads(payloads).join(known, "location_id", "left")
+    p = (distinct_payloads(payloads) if dedupe else payloads).join(known, "location_id", "left")
     steps = F.when(_decodable(), (F.col("end_s") - F.col("start_s")) / F.col("interval_s")).cast("long")
     any_null = F.lit(False)
     wrong_size = F.lit(False)
