@@ -132,14 +132,18 @@ def hourly_gap_fill(cleaned: DataFrame, max_gap_hours: int = 6) -> DataFrame:
     )
     series = axis.join(observed, ["city", "date"], "left").withColumn("_h", F.unix_seconds("date") / 3600.0)
     have = F.when(F.col("_obs").isNotNull(), F.col("_h"))
+    # Running frames only: the nearest later observation is the running "last"
+    # of the reversed order, so both passes stay linear per city.
     w_prev = Window.partitionBy("city").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    w_next = Window.partitionBy("city").orderBy("date").rowsBetween(0, Window.unboundedFollowing)
+    w_next = Window.partitionBy("city").orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, 0)
     s = series.select(
         "city", "date", "_obs", "_h",
         F.last(have, ignorenulls=True).over(w_prev).alias("_ph"),
         F.last("_obs", ignorenulls=True).over(w_prev).alias("_pv"),
-        F.first(have, ignorenulls=True).over(w_next).alias("_nh"),
-        F.first("_obs", ignorenulls=True).over(w_next).alias("_nv"),
+    ).select(
+        "*",
+        F.last(have, ignorenulls=True).over(w_next).alias("_nh"),
+        F.last("_obs", ignorenulls=True).over(w_next).alias("_nv"),
     )
     can_fill = F.col("_obs").isNull() & (F.col("_nh") - F.col("_ph") <= max_gap_hours)
     interp = F.col("_pv") + (F.col("_nv") - F.col("_pv")) * (F.col("_h") - F.col("_ph")) / (F.col("_nh") - F.col("_ph"))

@@ -79,7 +79,7 @@ def ingest_payloads(lake: Lake, run_ts: dt.datetime, day: dt.date | None = None)
     """
 
     def apply(days: DataFrame) -> None:
-        lake.replace_partitions("weather_raw", stable(_ingest_rows(lake, days)))
+        lake.replace_partitions("weather_raw", _ingest_rows(lake, days))
 
     label = _label(run_ts, str(day) if day else "all")
     days = run_recorded(lake, "ingest", label, lambda: _ingest_selection(lake, day), apply)
@@ -155,7 +155,7 @@ def gold_refresh(lake: Lake, run_ts: dt.datetime, gate=None) -> DataFrame:
 
     def apply(days: DataFrame) -> None:
         stamp = days.select(F.max("loaded_at")).scalar()
-        lake.replace_partitions("weather_daily", stable(rollup_days(lake, days, stamp)))
+        lake.replace_partitions("weather_daily", rollup_days(lake, days, stamp))
 
     days = run_recorded(lake, "gold", _label(run_ts), select, apply)
     return lake.rows_of("weather_daily", days.select("day").distinct(), "day")

@@ -120,9 +120,9 @@ class Lake:
         return self.spark.read.parquet(path)
 
     def mark_done(self, job: str, label: str) -> None:
-        self.spark.createDataFrame([(label,)], "label string").write.mode("overwrite").parquet(
-            f"{self._run_dir(job, label)}/done.parquet"
-        )
+        """Create the run's empty done marker (one file, no Spark job)."""
+        fs, jpath = self._fs(f"{self._run_dir(job, label)}/_DONE")
+        fs.create(jpath, True).close()
 
     def open_intents(self, job: str) -> list[str]:
         """Labels of runs of ``job`` that recorded an intent but never finished."""
@@ -135,7 +135,7 @@ class Lake:
             label = status.getPath().getName()
             run = status.getPath()
             has_intent = fs.exists(run.suffix("/intent.parquet"))
-            done = fs.exists(run.suffix("/done.parquet/_SUCCESS"))
+            done = fs.exists(run.suffix("/_DONE"))
             if has_intent and not done:
                 labels.append(label)
         return sorted(labels)
