@@ -16,7 +16,7 @@ WITH raw AS (
     round_even(CASE WHEN isnan(uv_index) THEN NULL ELSE uv_index END * 100, 0) / 100 AS uv_index,
     round_even(CASE WHEN isnan(cloud_cover) THEN NULL ELSE cloud_cover END * 100, 0) / 100 AS cloud_cover,
     batch_day
-  FROM weather_raw
+  FROM :raw
 )
 SELECT ingested_at, TIMESTAMP ':run_ts' AS transformed_at, city, date,
   temperature_2m, relative_humidity_2m, apparent_temperature, precipitation_probability,

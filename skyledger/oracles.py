@@ -21,7 +21,7 @@ FETCH_TODAY = dt.date(2026, 4, 20)
 
 
 def statements(run_ts: dt.datetime = DEFAULT_RUN_TS) -> dict[str, str]:
-    enrich = load(OPS, "silver_enrich", run_ts=run_ts)
+    enrich = load(OPS, "silver_enrich", run_ts=run_ts, raw="weather_raw")
     report = load(OPS, "quality_report")
     latest = load(OPS, "latest_daily")
     series = load(OPS, "daily_series", latest=latest)
@@ -82,9 +82,28 @@ def statements(run_ts: dt.datetime = DEFAULT_RUN_TS) -> dict[str, str]:
     }
     out["daily_run_replay"] = load(
         OPS, "daily_run_replay",
-        enriched=load(OPS, "silver_enrich", run_ts=run_ts),
+        enriched=enrich,
         rollup=load(OPS, "daily_rollup", run_ts=run_ts, cleaned="replay_rows"),
     )
+    pending = load(PLANS, "pending_days")
+    out["ingest_payloads"] = load(SRC, "ingest_payloads", status=status)
+    out["transform_batches"] = load(
+        OPS, "silver_enrich", run_ts=run_ts,
+        raw="(SELECT * FROM weather_raw WHERE ingested_at NOT IN (SELECT ingested_at FROM weather_cleaned))",
+    )
+    out["gold_refresh"] = load(
+        PLANS, "gold_refresh", pending=pending,
+        rollup=load(OPS, "daily_rollup", run_ts=run_ts,
+                    cleaned=f"(SELECT * FROM weather_cleaned WHERE day IN ({pending}))"),
+    )
+    out["quality_audit"] = load(PLANS, "quality_audit", run_ts=run_ts, report=report)
+    upsert_days = ("SELECT CAST(max(day) - d AS DATE) FROM weather_daily, "
+                   "(SELECT unnest([0, 1, 2, -1]) AS d) GROUP BY d")
+    out["gold_upsert_days"] = load(
+        PLANS, "gold_upsert_days", days=upsert_days,
+        rollup=load(OPS, "daily_rollup", run_ts=run_ts,
+                    cleaned=f"(SELECT * FROM weather_cleaned WHERE day IN ({upsert_days}))"),
+    )
     for stage, name in [
         ("row_count", "row_count_check"),
         ("null_check", "null_check"),
