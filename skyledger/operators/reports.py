@@ -212,3 +212,59 @@ def temperature_trend_slope(daily: DataFrame, origin: dt.date = dt.date(2026, 1,
         "city", "n", "slope", "intercept",
         F.when(F.col("_var_y") > 0, F.col("_r2")).alias("r2"),
     )
+
+
+_RECONCILE_DOUBLES = [
+    "avg_temperature", "min_temperature", "max_temperature", "avg_apparent_temperature", "avg_humidity",
+    "total_precipitation", "max_precipitation", "avg_wind_speed", "max_wind_gusts", "avg_cloud_cover",
+    "max_uv_index", "avg_visibility",
+]
+_RECONCILE_EXACT = [
+    "dominant_heat_category", "dominant_rain_category", "dominant_wind_category",
+    "extreme_weather_hours", "feels_hotter_hours", "hours_of_data",
+]
+
+
+def silver_gold_reconcile(cleaned: DataFrame, daily: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Stored daily rows against a fresh rollup of the cleaned layer: per city and day, match or what differs.
+
+    Doubles differ when absent on one side or further apart than ``tolerance``;
+    classes and counts differ when not equal.  When several stored rows share
+    the latest load, the one agreeing with the fresh rollup wins.
+    """
+    from skyledger.operators.rollup import daily_rollup
+
+    fresh = daily_rollup(cleaned, loaded_at=F.lit(None).cast("timestamp")).select(
+        "city", "day", *[F.col(c).alias(f"f_{c}") for c in _RECONCILE_DOUBLES + _RECONCILE_EXACT],
+        F.lit(True).alias("_fresh"),
+    )
+    stored = latest_daily_rows(daily).select(
+        "city", "day", *[F.col(c).alias(f"s_{c}") for c in _RECONCILE_DOUBLES + _RECONCILE_EXACT],
+        F.lit(True).alias("_stored"),
+    )
+    pairs = stored.join(fresh, ["city", "day"], "full")
+    checks = []
+    for c in _RECONCILE_DOUBLES:
+        s, f = F.col(f"s_{c}"), F.col(f"f_{c}")
+        differs = F.when(s.isNull() & f.isNull(), False).when(s.isNull() | f.isNull(), True).otherwise(
+            F.abs(s - f) > tolerance
+        )
+        checks.append(F.when(differs, F.lit(c)))
+    for c in _RECONCILE_EXACT:
+        checks.append(F.when(~F.col(f"s_{c}").eqNullSafe(F.col(f"f_{c}")), F.lit(c)))
+    diff = F.array_sort(F.filter(F.array(*checks), lambda x: x.isNotNull()))
+    scored = pairs.select("city", "day", "_stored", "_fresh", diff.alias("_diff"))
+    best = scored.groupBy("city", "day").agg(
+        F.min(F.struct(F.size("_diff").alias("n"), F.col("_diff").alias("d"),
+                       F.col("_stored").alias("s"), F.col("_fresh").alias("f"))).alias("_b")
+    )
+    stored_here = F.coalesce(F.col("_b.s"), F.lit(False))
+    fresh_here = F.coalesce(F.col("_b.f"), F.lit(False))
+    status = (
+        F.when(~fresh_here, "only_daily")
+        .when(~stored_here, "only_cleaned")
+        .when(F.col("_b.n") == 0, "match")
+        .otherwise("mismatch")
+    )
+    differing = F.when(status == "mismatch", F.col("_b.d")).otherwise(F.array().cast("array<string>"))
+    return best.select("city", "day", status.alias("status"), differing.alias("differing"))

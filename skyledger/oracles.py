@@ -85,6 +85,10 @@ def statements(run_ts: dt.datetime = DEFAULT_RUN_TS) -> dict[str, str]:
         enriched=enrich,
         rollup=load(OPS, "daily_rollup", run_ts=run_ts, cleaned="replay_rows"),
     )
+    out["silver_gold_reconcile"] = load(
+        OPS, "silver_gold_reconcile", latest=latest,
+        fresh=load(OPS, "daily_rollup", run_ts=run_ts, cleaned="weather_cleaned"),
+    )
     pending = load(PLANS, "pending_days")
     out["ingest_payloads"] = load(SRC, "ingest_payloads", status=status)
     out["transform_batches"] = load(

@@ -219,6 +219,10 @@ def temperature_anomaly_model_query(spark, root) -> DataFrame:
 REPORT_CITIES_DEFAULT = None
 
 
+def silver_gold_reconcile_query(spark, root) -> DataFrame:
+    return reports.silver_gold_reconcile(_t(spark, root, "weather_cleaned"), _t(spark, root, "weather_daily"))
+
+
 def temperature_trend_query(spark, root) -> DataFrame:
     return reports.temperature_trend(_t(spark, root, "weather_daily"))
 
