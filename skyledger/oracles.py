@@ -48,6 +48,7 @@ def statements(run_ts: dt.datetime = DEFAULT_RUN_TS) -> dict[str, str]:
         "hourly_gaps": load(OPS, "hourly_gaps"),
         "late_arrivals": load(OPS, "late_arrivals"),
         "audit_failure_trend": load(OPS, "audit_failure_trend"),
+        "audit_latest_status": load(OPS, "audit_latest_status"),
         "revision_spread": load(OPS, "revision_spread"),
         "first_vs_final_error": load(OPS, "first_vs_final_error"),
         "duplicate_rows_report": load(OPS, "duplicate_rows_report"),
