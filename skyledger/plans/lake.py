@@ -42,7 +42,7 @@ class Lake:
     def seed(cls, spark: SparkSession, source_root: str, root: str, tables=None) -> "Lake":
         """Import tables from any folder into a new lake, laid out with this lake's partitioning."""
         lake = cls(spark, root)
-        for name in tables or schemas.TABLES:
+        for name in tables or schemas.SOURCE_TABLES:
             df = read_table(spark, source_root, name)
             parts = schemas.PARTITIONS[name]
             writer = df.write.mode("overwrite")
@@ -85,6 +85,10 @@ class Lake:
         for row in empties:
             self._empty_partition(name, {p: row[p] for p in parts})
 
+    def partitions_of(self, name: str) -> DataFrame:
+        """Distinct partition values held by table ``name``."""
+        return self.read(name).select(*schemas.PARTITIONS[name]).distinct()
+
     def _empty_partition(self, name: str, spec: dict) -> None:
         parts = schemas.PARTITIONS[name]
         schema = schemas.TABLES[name]

@@ -118,6 +118,19 @@ BACKFILL_REQUESTS = T.StructType(
     ]
 )
 
+WEATHER_QUARANTINE = T.StructType(list(WEATHER_RAW.fields) + [T.StructField("reason", T.StringType())])
+
+CURRENT_OBSERVATIONS = T.StructType(
+    [
+        T.StructField("city", T.StringType()),
+        T.StructField("date", T.TimestampType()),
+        T.StructField("ingested_at", T.TimestampType()),
+        T.StructField("batch_day", T.DateType()),
+    ]
+    + _doubles(VARIABLES)
+    + [T.StructField("versions", T.LongType()), T.StructField("obs_day", T.DateType())]
+)
+
 TABLES = {
     "locations": LOCATIONS,
     "payloads": PAYLOADS,
@@ -126,8 +139,15 @@ TABLES = {
     "weather_daily": WEATHER_DAILY,
     "run_audit": RUN_AUDIT,
     "backfill_requests": BACKFILL_REQUESTS,
+    "weather_accepted": WEATHER_RAW,
+    "weather_quarantine": WEATHER_QUARANTINE,
+    "current_observations": CURRENT_OBSERVATIONS,
 }
 
+# Tables every lake starts with; the others are created by the jobs that own them.
+SOURCE_TABLES = ["locations", "payloads", "weather_raw", "weather_cleaned", "weather_daily", "run_audit",
+                 "backfill_requests"]
+
 # How each layer is partitioned on disk inside a lake.
 PARTITIONS = {
     "locations": [],
@@ -137,6 +157,9 @@ PARTITIONS = {
     "weather_daily": ["day"],
     "run_audit": ["batch_day"],
     "backfill_requests": [],
+    "weather_accepted": ["batch_day"],
+    "weather_quarantine": ["batch_day"],
+    "current_observations": ["obs_day"],
 }
 
 
