@@ -1,58 +1,2 @@
 -- Five check results per raw batch (rows sharing ingested_at), with the check log's messages.
-WITH r AS (
-  SELECT ingested_at AT TIME ZONE 'UTC' AS ingested_at, city, date, batch_day,
-    CASE WHEN isnan(temperature_2m) THEN NULL ELSE temperature_2m END AS t,
-    CASE WHEN isnan(precipitation) THEN NULL ELSE precipitation END AS p,
-    CASE WHEN isnan(wind_speed_10m) THEN NULL ELSE wind_speed_10m END AS w,
-    CASE WHEN isnan(weather_code) THEN NULL ELSE weather_code END AS c
-  FROM weather_raw
-),
-keys AS (SELECT ingested_at, count(*) AS k FROM (SELECT DISTINCT ingested_at, city, date FROM r) GROUP BY 1),
-names AS (SELECT DISTINCT name FROM locations WHERE name IS NOT NULL),
-expected AS (SELECT 24 * count(*) AS e FROM locations),
-miss AS (
-  SELECT b.ingested_at, count(*) AS m,
-    string_agg('''' || n.name || '''', ', ' ORDER BY n.name) AS lst
-  FROM (SELECT DISTINCT ingested_at FROM r) b CROSS JOIN names n
-  WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.ingested_at = b.ingested_at AND r.city = n.name)
-  GROUP BY 1
-),
-b AS (
-  SELECT ingested_at, max(batch_day) AS batch_day, count(*) AS n,
-    count(*) - count(city) AS n_city, count(*) - count(date) AS n_date, count(*) - count(t) AS n_t,
-    count(*) - count(p) AS n_p, count(*) - count(w) AS n_w, count(*) - count(c) AS n_c,
-    count_if(t < -50 OR t > 60) AS oor
-  FROM r GROUP BY 1
-),
-wide AS (
-  SELECT b.*, keys.k, coalesce(miss.m, 0) AS m, miss.lst, (SELECT e FROM expected) AS e,
-    (CASE WHEN n_city > 0 THEN 1 ELSE 0 END + CASE WHEN n_date > 0 THEN 1 ELSE 0 END
-     + CASE WHEN n_t > 0 THEN 1 ELSE 0 END + CASE WHEN n_p > 0 THEN 1 ELSE 0 END
-     + CASE WHEN n_w > 0 THEN 1 ELSE 0 END + CASE WHEN n_c > 0 THEN 1 ELSE 0 END) AS nulls
-  FROM b JOIN keys USING (ingested_at) LEFT JOIN miss USING (ingested_at)
-),
-checks AS (
-  SELECT ingested_at, batch_day, 'row_count' AS stage, n, CASE WHEN n = e THEN 0 ELSE 1 END AS issues,
-    'Expected ' || e || ' rows, got ' || n AS details FROM wide
-  UNION ALL
-  SELECT ingested_at, batch_day, 'null_check', n, nulls,
-    CASE WHEN nulls = 0 THEN 'No nulls found' ELSE 'Nulls found: {' || concat_ws(', ',
-      CASE WHEN n_city > 0 THEN '''city'': ' || n_city END,
-      CASE WHEN n_date > 0 THEN '''date'': ' || n_date END,
-      CASE WHEN n_t > 0 THEN '''temperature_2m'': ' || n_t END,
-      CASE WHEN n_p > 0 THEN '''precipitation'': ' || n_p END,
-      CASE WHEN n_w > 0 THEN '''wind_speed_10m'': ' || n_w END,
-      CASE WHEN n_c > 0 THEN '''weather_code'': ' || n_c END) || '}' END FROM wide
-  UNION ALL
-  SELECT ingested_at, batch_day, 'temperature_range', n, oor,
-    CASE WHEN oor = 0 THEN 'All temperatures in range' ELSE oor || ' rows outside -50 to 60°C' END FROM wide
-  UNION ALL
-  SELECT ingested_at, batch_day, 'city_completeness', n, m,
-    CASE WHEN m = 0 THEN 'All cities present' ELSE 'Missing cities: {' || lst || '}' END FROM wide
-  UNION ALL
-  SELECT ingested_at, batch_day, 'duplicate_check', n, n - k,
-    CASE WHEN n - k = 0 THEN 'No duplicates found' ELSE (n - k) || ' duplicate rows found' END FROM wide
-)
-SELECT ingested_at, batch_day, stage, CASE WHEN issues = 0 THEN 'PASS' ELSE 'FAIL' END AS status,
-  CAST(n AS BIGINT) AS rows_checked, CAST(issues AS BIGINT) AS issues_found, details
-FROM checks
+SELECT bkey AS ingested_at, batch_day, stage, status, rows_checked, issues_found, details FROM (:checks)

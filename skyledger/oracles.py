@@ -22,10 +22,12 @@ FETCH_TODAY = dt.date(2026, 4, 20)
 
 def statements(run_ts: dt.datetime = DEFAULT_RUN_TS) -> dict[str, str]:
     enrich = load(OPS, "silver_enrich", run_ts=run_ts, raw="weather_raw")
-    report = load(OPS, "quality_report")
+    raw_rows = "SELECT ingested_at AT TIME ZONE 'UTC' AS bkey, * FROM weather_raw"
+    report = load(OPS, "quality_report", checks=load(OPS, "batch_checks", rows=raw_rows, batches=raw_rows))
     latest = load(OPS, "latest_daily")
     series = load(OPS, "daily_series", latest=latest)
     status = load(SRC, "payload_status")
+    exploded = load(SRC, "payload_rows", status=status)
     window = load(PLANS, "backfill_window")
     days = "[" + ", ".join(f"'{FETCH_TODAY - dt.timedelta(days=i)}'" for i in range(1, 8)) + "]"
     out = {
@@ -74,7 +76,7 @@ def statements(run_ts: dt.datetime = DEFAULT_RUN_TS) -> dict[str, str]:
         "heat_wave_spells": load(OPS, "heat_wave_spells", series=series),
         "dry_spells": load(OPS, "dry_spells", series=series),
         "temperature_trend_slope": load(OPS, "temperature_trend_slope", series=series),
-        "payload_to_rows": load(SRC, "payload_to_rows", status=status),
+        "payload_to_rows": load(SRC, "payload_to_rows", exploded=exploded),
         "payload_rejects": load(SRC, "payload_rejects", status=status),
         "fetch_requests": load(SRC, "fetch_requests", today=FETCH_TODAY, days=days),
         "unfetched_locations": load(SRC, "unfetched_locations", status=status, day=FETCH_TODAY),
@@ -91,7 +93,23 @@ def statements(run_ts: dt.datetime = DEFAULT_RUN_TS) -> dict[str, str]:
         fresh=load(OPS, "daily_rollup", run_ts=run_ts, cleaned="weather_cleaned"),
     )
     pending = load(PLANS, "pending_days")
-    out["ingest_payloads"] = load(SRC, "ingest_payloads", status=status)
+    out["ingest_payloads"] = load(SRC, "ingest_payloads", exploded=exploded)
+    plan = load(PLANS, "backfill_plan", window=window)
+    chosen = load(SRC, "payload_rows", status=load(SRC, "chosen_payloads", status=status))
+    summary_rows = (
+        f"SELECT {{'request_id': p.request_id, 'day': p.day}} AS bkey, r.* FROM ({plan}) p "
+        f"JOIN weather_raw r ON r.batch_day = p.day WHERE p.mode = 'rebuild' "
+        f"UNION ALL SELECT {{'request_id': p.request_id, 'day': p.day}} AS bkey, NULL AS ingested_at, c.city, "
+        f"c.date, c.temperature_2m, c.relative_humidity_2m, c.apparent_temperature, c.precipitation_probability, "
+        f"c.precipitation, c.rain, c.wind_speed_10m, c.wind_direction_10m, c.wind_gusts_10m, c.weather_code, "
+        f"c.visibility, c.uv_index, c.cloud_cover, c.batch_day FROM ({plan}) p "
+        f"JOIN ({chosen}) c ON c.batch_day = p.day WHERE p.mode <> 'rebuild'"
+    )
+    summary_batches = f"SELECT {{'request_id': request_id, 'day': day}} AS bkey FROM ({plan})"
+    out["backfill_summary"] = load(
+        PLANS, "backfill_summary", plan=plan,
+        checks=load(OPS, "batch_checks", rows=summary_rows, batches=summary_batches),
+    )
     out["transform_batches"] = load(
         OPS, "silver_enrich", run_ts=run_ts,
         raw="(SELECT * FROM weather_raw WHERE ingested_at NOT IN (SELECT ingested_at FROM weather_cleaned))",
