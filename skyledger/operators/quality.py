@@ -21,9 +21,9 @@ from skyledger.operators.indexing import dense_index
 _NUMERIC_NULL_COLUMNS = [c for c in config.NULL_CHECK_COLUMNS if c not in ("city", "date")]
 
 
-def batch_profile(raw: DataFrame, keys: list[str]) -> DataFrame:
-    """Per batch: size, greatest batch_day, missing values per key column, out-of-range and distinct (city, date)."""
-    per_key = raw.groupBy(*keys, "city", "date").agg(
+def per_station_hour(raw: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows reduced per (batch, city, date): the one scan every check starts from."""
+    return raw.groupBy(*keys, "city", "date").agg(
         F.count("*").alias("n"),
         F.max("batch_day").alias("batch_day"),
         *[F.count_if(W.clean(c).isNull()).alias(f"null_{c}") for c in _NUMERIC_NULL_COLUMNS],
@@ -32,6 +32,10 @@ def batch_profile(raw: DataFrame, keys: list[str]) -> DataFrame:
             | (W.clean("temperature_2m") > F.lit(config.TEMPERATURE_MAX))
         ).alias("out_of_range"),
     )
+
+
+def batch_profile(per_key: DataFrame, keys: list[str]) -> DataFrame:
+    """Per batch: size, greatest batch_day, missing values per key column, out-of-range and distinct (city, date)."""
     return per_key.groupBy(*keys).agg(
         F.sum("n").alias("rows_checked"),
         F.max("batch_day").alias("batch_day"),
@@ -90,11 +94,13 @@ def check_results(raw: DataFrame, locations: DataFrame, keys: list[str] | None =
                   batches: DataFrame | None = None) -> DataFrame:
     """One wide row per batch holding all five checks' issues and messages."""
     keys = keys or ["ingested_at"]
-    profile = batch_profile(raw, keys)
+    per_key = per_station_hour(raw, keys)
+    profile = batch_profile(per_key, keys)
     if batches is not None:
         profile = batches.select(*keys).distinct().join(profile, keys, "left")
     expected_rows = locations.select(F.count("*") * config.HOURS_PER_DAY).scalar()
-    missing = missing_names(raw, locations, keys, batches)
+    # A separate two-column scan: cheaper than sharing the wide per-key aggregate.
+    missing = missing_names(raw.select(*keys, "city"), locations, keys, batches)
     missing_agg = missing.groupBy(*keys).agg(
         F.count("*").alias("missing_count"),
         F.array_sort(F.collect_list(F.concat(F.lit("'"), F.col("name"), F.lit("'")))).alias("missing_list"),

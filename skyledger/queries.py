@@ -21,7 +21,7 @@ from skyledger.plans import backfill as backfill_plans
 from skyledger.plans import incremental as inc
 from skyledger.plans import repair, replay
 from skyledger.plans.lake import Lake
-from skyledger.session import checkpoint_root
+from skyledger.session import apply_job_conf, checkpoint_root
 from skyledger.sources import payloads as P
 from skyledger.streaming import jobs as S
 from skyledger.sources.tables import read_table
@@ -29,6 +29,7 @@ from skyledger.sqltext import DEFAULT_RUN_TS
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
+    apply_job_conf(spark)
     return read_table(spark, root, name)
 
 
