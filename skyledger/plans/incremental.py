@@ -58,11 +58,14 @@ def run_recorded(lake: Lake, job: str, label: str, select, apply) -> DataFrame:
     applied = []
     for old in lake.open_intents(job):
         selection = lake.intent(job, old)
-        apply(selection)
+        if not selection.isEmpty():
+            apply(selection)
         lake.mark_done(job, old)
         applied.append(selection)
     selection = lake.record_intent(job, label, select())
-    apply(selection)
+    # Nothing selected means nothing to write: the layers are left untouched.
+    if not selection.isEmpty():
+        apply(selection)
     lake.mark_done(job, label)
     applied.append(selection)
     out = applied[0]
