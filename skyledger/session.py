@@ -17,6 +17,23 @@ JOB_CONF = {
 }
 
 
+# Starting points for a large cluster (hundreds of executors, tens of TB per run).  Shuffle
+# partition counts are left high and coalesced by adaptive execution to ~256 MB each; skewed
+# partitions are split; files are read in 256 MB splits.  Broadcasts are decided at runtime
+# from measured sizes only.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
+
 def build_session(master: str | None = None, app: str = "skyledger", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
     """A session configured for the jobs; the master is left to spark-submit unless given."""
