@@ -126,3 +126,19 @@ def degree_sector(direction) -> Column:
     idx = F.floor(F.pmod(d + F.lit(22.5), F.lit(360.0)) / 45).cast("int")
     names = F.array(*[F.lit(s) for s in ["N", "NE", "E", "SE", "S", "SW", "W", "NW"]])
     return F.element_at(names, idx + 1)
+
+
+def newest_first_order(ts, *row_cols) -> Column:
+    """A single ordering value: the instant first, then a hash of the row to break ties.
+
+    ``max_by(value, order)`` for every column with this order picks all values
+    from the same row (equal orders mean identical rows), and because the order
+    is a plain decimal the aggregate stays a hash aggregate; a struct-valued
+    ``max_by`` would force a sort-based aggregate over every input row.
+    """
+    big = "decimal(38,0)"
+    micros = F.unix_micros(col_of(ts)).cast(big)
+    half_range = F.lit(str(2**63)).cast(big)
+    scale = F.lit(str(10**20)).cast(big)
+    tie = (F.xxhash64(*[col_of(c) for c in row_cols]).cast(big) + half_range).cast(big)
+    return (micros * scale + tie).cast(big)

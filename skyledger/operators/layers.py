@@ -192,6 +192,7 @@ def late_arrivals(raw: DataFrame, threshold_hours: float = 48.0) -> DataFrame:
 
 def audit_latest_status(audit: DataFrame) -> DataFrame:
     """Per batch day and check: the most recent result and how many distinct runs logged it."""
+    # The check log holds a few rows per batch, so a struct-valued pick is fine here.
     latest = F.max_by(F.struct("status", "issues_found", "details"), "run_at")
     out = audit.groupBy("batch_day", "stage").agg(
         F.max("run_at").alias("run_at"),

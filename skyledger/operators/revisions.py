@@ -21,13 +21,19 @@ def _keyed(raw: DataFrame) -> DataFrame:
 
 
 def current_observations(raw: DataFrame) -> DataFrame:
-    """One current reading per (city, hour): the version from the most recent batch, plus the version count."""
-    newest = F.max_by(F.struct("batch_day", *[W.clean(v).alias(v) for v in config.VARIABLES]), "ingested_at")
-    out = _keyed(raw).groupBy("city", "date").agg(
-        F.max("ingested_at").alias("ingested_at"), newest.alias("_v"), F.count("*").alias("versions")
+    """One current reading per (city, hour): the version from the most recent batch, plus the version count.
+
+    Every reading is taken with ``max_by`` over one decimal order (delivery time,
+    then row hash), so all come from the same row and the aggregate is hashed.
+    """
+    cols = ["batch_day", *config.VARIABLES]
+    rows = _keyed(raw).withColumn("_order", W.newest_first_order("ingested_at", *cols))
+    return rows.groupBy("city", "date").agg(
+        F.max("ingested_at").alias("ingested_at"),
+        F.max_by("batch_day", "_order").alias("batch_day"),
+        *[F.max_by(W.clean(v), "_order").alias(v) for v in config.VARIABLES],
+        F.count("*").alias("versions"),
     )
-    return out.select("city", "date", "ingested_at", "_v.batch_day", *[f"_v.{v}" for v in config.VARIABLES],
-                      "versions")
 
 
 def _per_batch_key(raw: DataFrame) -> DataFrame:

@@ -72,10 +72,13 @@ def merge_current_observations(lake: Lake, run_ts: dt.datetime) -> DataFrame:
         touched = new.select("obs_day").distinct()
         old = lake.read("current_observations").join(touched, "obs_day", "left_semi")
         both = old.select(*new.columns).unionByName(new)
-        newest = F.max_by(F.struct("ingested_at", "batch_day", *config.VARIABLES), "ingested_at")
-        merged = both.groupBy("city", "date", "obs_day").agg(newest.alias("_v"), F.sum("versions").alias("versions"))
-        state = merged.select("city", "date", "_v.ingested_at", "_v.batch_day",
-                              *[f"_v.{v}" for v in config.VARIABLES], "versions", "obs_day")
+        both = both.withColumn("_order", W.newest_first_order("ingested_at", "batch_day", *config.VARIABLES))
+        state = both.groupBy("city", "date", "obs_day").agg(
+            F.max("ingested_at").alias("ingested_at"),
+            F.max_by("batch_day", "_order").alias("batch_day"),
+            *[F.max_by(v, "_order").alias(v) for v in config.VARIABLES],
+            F.sum("versions").alias("versions"),
+        ).select(*schemas.column_names(schemas.CURRENT_OBSERVATIONS))
         lake.replace_partitions("current_observations", stable(state))
 
     run_recorded(lake, "current", _label(run_ts), select, apply)

@@ -18,12 +18,14 @@ from skyledger.functions import weather as W
 
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per payload_id: retried landings repeat whole rows, so any copy will do.
+    """One row per payload_id: a retried landing repeats the whole row.
 
-    The duplicate removal aggregates map-side first, so a payload landed many
-    times collapses before the shuffle.
+    Copies are whole-row equal, so a full-row ``distinct`` removes them: a hash
+    aggregate whose map side already collapses copies landed in the same task
+    (a per-key "keep any row" aggregate would carry the arrays in its buffer
+    and fall back to sorting every payload).
     """
-    return payloads.dropDuplicates(["payload_id"])
+    return payloads.distinct()
 
 
 def _steps() -> Column:
@@ -139,11 +141,6 @@ def unfetched_locations(locations: DataFrame, payloads: DataFrame, day: dt.date)
 def chosen_payloads(payloads: DataFrame, locations: DataFrame) -> DataFrame:
     """Per location and batch day, the valid payload requested last (ties: greatest payload_id)."""
     valid = valid_payloads(payloads, locations)
-    best = valid.groupBy("location_id", "batch_day").agg(
-        F.max(F.struct("requested_at", "payload_id")).alias("_best")
-    )
-    return valid.join(
-        best.select("location_id", "batch_day", F.col("_best.payload_id").alias("payload_id")),
-        ["location_id", "batch_day", "payload_id"],
-        "left_semi",
-    )
+    order = W.newest_first_order("requested_at", "payload_id")
+    best = valid.groupBy("location_id", "batch_day").agg(F.max_by("payload_id", order).alias("payload_id"))
+    return valid.join(best, ["location_id", "batch_day", "payload_id"], "left_semi")
