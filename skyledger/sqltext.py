@@ -1,4 +1,4 @@
-"""Loading the reference SQL kept beside each query, with its parameters filled in.
+"""Loading the SQL statements kept beside each query, with their parameters filled in.
 
 Each ``.sql`` file states in DuckDB's dialect what one query returns, over
 views named after the tables.  Tests run it next to the Spark plan and compare.

@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB running the reference SQL over the same Parquet tables."""
+"""Compare a Spark result with DuckDB running the SQL statement of the same query over the same Parquet tables."""
 
 from __future__ import annotations
 

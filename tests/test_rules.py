@@ -1,4 +1,7 @@
-"""Boundary cases of the cleaning rules, the rollup, the five checks and payload decoding."""
+"""Boundary cases of the cleaning rules, the rollup, the five checks and payload decoding.
+
+Stations, readings and payloads here are made up for the tests.
+"""
 
 import datetime as dt
 import math
