@@ -90,3 +90,28 @@ def test_latest_reading_and_alerts(spark, sf01, scratch):
         "city", "date", "first_seen").agg(F.max("code").alias("weather_code"))
     alerts = S.read_output(spark, out, "extreme_alerts").drop("epoch")
     same(alerts, worst)
+
+
+def test_quality_monitor_with_batches_split_across_micro_batches(spark, sf01, scratch):
+    import time
+
+    raw = read_table(spark, sf01, "weather_raw")
+    locations = read_table(spark, sf01, "locations")
+    landing = os.path.join(scratch, "landing")
+    # Files land one after another in ingestion order; a batch may straddle two files.
+    from pyspark.sql import Window
+
+    numbered = raw.withColumn("_n", F.row_number().over(Window.orderBy("ingested_at", "city", "date")))
+    rows_per_file = raw.count() // 4 + 1
+    staged = spark.createDataFrame(numbered.collect(), numbered.schema)
+    for part in range(4):
+        chunk = staged.where((F.col("_n") - 1) / rows_per_file >= part).where(
+            (F.col("_n") - 1) / rows_per_file < part + 1).drop("_n")
+        chunk.coalesce(1).write.mode("append").parquet(os.path.join(landing, "weather_raw.parquet"))
+        time.sleep(1.1)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    S.run_to_end(S.quality_monitor_stream(spark, landing, out, ckpt, locations, max_files=1))
+    S.flush_quality_monitor(spark, out, locations)
+    got = S.read_output(spark, out, "monitor_results").drop("epoch")
+    expected = quality.quality_report(raw, locations)
+    same(got.select(*expected.columns), expected)
