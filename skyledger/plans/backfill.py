@@ -8,14 +8,11 @@ Spark jobs, never a loop of per-day jobs.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import weather as W
 from skyledger.operators import quality
-from skyledger.operators.enrich import silver_enrich
 from skyledger.sources import payloads as P
 
 

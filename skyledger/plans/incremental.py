@@ -15,7 +15,6 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger import schemas
 from skyledger.functions import weather as W
 from skyledger.operators import quality
 from skyledger.operators.enrich import silver_enrich

@@ -217,9 +217,6 @@ def temperature_anomaly_model_query(spark, root) -> DataFrame:
 
 # Daily-layer reports
 
-REPORT_CITIES_DEFAULT = None
-
-
 def silver_gold_reconcile_query(spark, root) -> DataFrame:
     return reports.silver_gold_reconcile(_t(spark, root, "weather_cleaned"), _t(spark, root, "weather_daily"))
 
