@@ -82,11 +82,13 @@ def explode_payloads(valid: DataFrame, locations: DataFrame) -> DataFrame:
     hour is start + position * step, so the end of the axis is never produced.
     """
     names = locations.select("location_id", F.col("name").alias("city"))
-    zipped = valid.select(
-        "payload_id", "location_id", "batch_day", "requested_at", "start_s", "interval_s",
+    # Name each payload before exploding it: the join then moves one row per payload, not per hour.
+    named = valid.join(names, "location_id")
+    zipped = named.select(
+        "payload_id", "location_id", "city", "batch_day", "requested_at", "start_s", "interval_s",
         F.posexplode(F.arrays_zip(*config.VARIABLES)).alias("_pos", "_v"),
     )
-    rows = zipped.join(names, "location_id").select(
+    rows = zipped.select(
         "payload_id",
         "location_id",
         "city",
