@@ -127,6 +127,16 @@ def statements(run_ts: dt.datetime = DEFAULT_RUN_TS) -> dict[str, str]:
         rollup=load(OPS, "daily_rollup", run_ts=run_ts,
                     cleaned=f"(SELECT * FROM weather_cleaned WHERE day IN ({upsert_days}))"),
     )
+    run_day = "(SELECT max(batch_day) FROM payloads)"
+    daily_run = load(
+        PLANS, "daily_run",
+        ingest=out["ingest_payloads"],
+        enrich=load(OPS, "silver_enrich", run_ts=run_ts,
+                    raw="(SELECT * FROM raw_now WHERE ingested_at NOT IN (SELECT ingested_at FROM cleaned_old))"),
+        rollup=load(OPS, "daily_rollup", run_ts=run_ts, cleaned="picked"),
+    ).replace("DATE ':day'", run_day)
+    out["daily_run"] = daily_run
+    out["resume_interrupted_run"] = daily_run
     for stage, name in [
         ("row_count", "row_count_check"),
         ("null_check", "null_check"),
