@@ -136,7 +136,30 @@ def statements(run_ts: dt.datetime = DEFAULT_RUN_TS) -> dict[str, str]:
         rollup=load(OPS, "daily_rollup", run_ts=run_ts, cleaned="picked"),
     ).replace("DATE ':day'", run_day)
     out["daily_run"] = daily_run
+    chosen_rows = load(SRC, "payload_rows", status=load(SRC, "chosen_payloads", status=status))
+    for name, modes, keep_held, replace in [
+        ("backfill_missing", "'missing'", "false", "false"),
+        ("backfill_force", "'force', 'missing'", "true", "true"),
+    ]:
+        request = load(PLANS, "backfill_request", plan=plan, status=status, modes=modes, need_payloads="true")
+        out[name] = load(
+            PLANS, "backfill_land", window=window, request=request, keep_held=keep_held, chosen=chosen_rows,
+            replace_cleaned=replace,
+            enrich=load(OPS, "silver_enrich", run_ts=run_ts, raw="new_raw"),
+            rollup=load(OPS, "daily_rollup", run_ts=run_ts, cleaned="picked"),
+        )
+    rebuild_request = load(PLANS, "backfill_request", plan=plan, status=status, modes="'rebuild'",
+                           need_payloads="false")
+    out["rebuild_from_bronze"] = load(
+        PLANS, "rebuild_from_bronze", window=window, request=rebuild_request,
+        enrich=load(OPS, "silver_enrich", run_ts=run_ts, raw="weather_raw"),
+    )
     out["resume_interrupted_run"] = daily_run
+    streams = "skyledger.streaming"
+    out["streaming_ingest_payloads"] = load(streams, "streaming_ingest_payloads", exploded=exploded)
+    out["streaming_daily_rollup"] = load(streams, "streaming_daily_rollup", rollup=out["daily_rollup_from_raw"])
+    out["streaming_quality_monitor"] = report
+    out["streaming_extreme_alerts"] = load(streams, "streaming_extreme_alerts")
     for stage, name in [
         ("row_count", "row_count_check"),
         ("null_check", "null_check"),
