@@ -1,9 +1,9 @@
 """The five data checks on raw batches, run for any number of batches in one job.
 
 A batch is identified by one or more key columns (normally ``ingested_at``).
-All checks share one scan: rows are first reduced per (batch, city, date) and
-then per batch, so the work is two partially aggregated shuffles whatever the
-number of batches.  Results are rows, never exceptions: a failed check does not
+The counting checks share one scan: rows are first reduced per (batch, city,
+date) and then per batch, two partially aggregated shuffles whatever the number
+of batches.  The completeness check adds a two-column scan of (batch, city).  Results are rows, never exceptions: a failed check does not
 stop anything.
 """
 
