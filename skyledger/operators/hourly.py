@@ -154,28 +154,32 @@ def hourly_gap_fill(cleaned: DataFrame, max_gap_hours: int = 6) -> DataFrame:
     )
 
 
-def temperature_anomaly_model(cleaned: DataFrame, locations: DataFrame, min_samples: int = 10,
-                              threshold: float = 3.0) -> DataFrame:
-    """Learn each station's expected temperature per local hour of day and score readings against it.
-
-    The model is a per (station, hour-of-day) mean and standard deviation
-    learned from all cleaned readings; each reading gets a z-score and is
-    flagged when it lies more than ``threshold`` deviations away.  Cells with
-    fewer than ``min_samples`` readings or no spread are not scored.  The
-    model table has at most 24 rows per station; it is joined on its key and
-    the optimizer may broadcast it when the runtime size is small.
-    """
+def _hourly_readings(cleaned: DataFrame) -> DataFrame:
     t = W.clean("temperature_2m")
-    rows = _keyed(cleaned).where(t.isNotNull()).select(
+    return _keyed(cleaned).where(t.isNotNull()).select(
         "city", "date", t.alias("temperature"), W.offset_hour("date").alias("hour")
     )
-    model = rows.groupBy("city", "hour").agg(
+
+
+def fit_anomaly_model(cleaned: DataFrame) -> DataFrame:
+    """Per station and local hour of day: reading count, mean and sample standard deviation."""
+    return _hourly_readings(cleaned).groupBy("city", "hour").agg(
         F.count("*").alias("samples"),
         F.avg("temperature").alias("expected"),
         F.stddev_samp("temperature").alias("spread"),
     )
+
+
+def score_readings(cleaned: DataFrame, model: DataFrame, locations: DataFrame, min_samples: int = 10,
+                   threshold: float = 3.0) -> DataFrame:
+    """Score each cleaned reading against a fitted model: z-score and anomaly flag.
+
+    Cells with fewer than ``min_samples`` readings or no spread are not scored.
+    The model has at most 24 rows per station and is joined on its key; the
+    optimizer may broadcast it when its measured size is small.
+    """
     stations = locations.where(F.col("name").isNotNull()).select("location_id", F.col("name").alias("city"))
-    scored = rows.join(model, ["city", "hour"]).join(stations, "city", "left")
+    scored = _hourly_readings(cleaned).join(model, ["city", "hour"], "left").join(stations, "city", "left")
     usable = (F.col("samples") >= min_samples) & (F.col("spread") > 0)
     z = F.when(usable, (F.col("temperature") - F.col("expected")) / F.col("spread"))
     return scored.select(
@@ -183,3 +187,14 @@ def temperature_anomaly_model(cleaned: DataFrame, locations: DataFrame, min_samp
         z.alias("z_score"),
         F.coalesce(F.abs(z) > threshold, F.lit(False)).alias("is_anomaly"),
     )
+
+
+def temperature_anomaly_model(cleaned: DataFrame, locations: DataFrame, min_samples: int = 10,
+                              threshold: float = 3.0) -> DataFrame:
+    """Learn each station's expected temperature per local hour of day and score every reading against it.
+
+    The model is a per (station, hour-of-day) mean and standard deviation learned
+    from all cleaned readings; a reading is flagged when it lies more than
+    ``threshold`` deviations from its cell's mean.
+    """
+    return score_readings(cleaned, fit_anomaly_model(cleaned), locations, min_samples, threshold)
