@@ -91,14 +91,15 @@ def finish_rollup(partials: DataFrame, loaded_at: Column) -> DataFrame:
     return partials.withColumns(cols).select(*schemas.column_names(schemas.WEATHER_DAILY))
 
 
-def daily_rollup(cleaned: DataFrame, run_ts: dt.datetime | None = None, loaded_at: Column | None = None) -> DataFrame:
+def daily_rollup(cleaned: DataFrame, run_ts: dt.datetime | None = None, loaded_at: Column | None = None,
+                 offset_hours: float = config.REPORT_OFFSET_HOURS) -> DataFrame:
     """Summarise cleaned hourly rows into one row per city and reporting day.
 
     Rows with a null city or date are dropped; repeated rows count again.  The
-    reporting day is recomputed from ``date`` (UTC+8).  One shuffle on
-    (city, day), with partial aggregation before it.
+    reporting day is recomputed from ``date`` at ``offset_hours`` from UTC (UTC+8
+    by default).  One shuffle on (city, day), with partial aggregation before it.
     """
     stamp = loaded_at if loaded_at is not None else W.ts_literal(run_ts)
     rows = cleaned.where(F.col("city").isNotNull() & F.col("date").isNotNull())
-    rows = rows.withColumn("day", W.report_day("date"))
+    rows = rows.withColumn("day", W.offset_day("date", offset_hours))
     return finish_rollup(rollup_partials(rows, ["city", "day"]), stamp)

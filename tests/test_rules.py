@@ -185,3 +185,11 @@ def test_payload_rows_and_rejects(spark):
                P.payload_rejects(landed, locations(spark)).collect()}
     assert rejects == {2: ("length_mismatch", 24), 3: ("missing_array", 24), 4: ("unknown_location", None),
                        5: ("undecodable", None), 6: ("undecodable", None)}
+
+
+def test_reporting_offset_is_a_parameter(spark):
+    rows = [raw_row("A", h) for h in range(24)]
+    utc = daily_rollup(silver_enrich(raw_df(spark, rows), RUN, offset_hours=0), RUN, offset_hours=0).collect()
+    sgt = daily_rollup(silver_enrich(raw_df(spark, rows), RUN), RUN).collect()
+    assert [(r["day"], r["hours_of_data"]) for r in utc] == [(dt.date(2026, 3, 1), 24)]
+    assert sorted((r["day"], r["hours_of_data"]) for r in sgt) == [(dt.date(2026, 3, 1), 16), (dt.date(2026, 3, 2), 8)]
