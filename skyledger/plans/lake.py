@@ -43,8 +43,8 @@ class Lake:
         """Import tables from any folder into a new lake, laid out with this lake's partitioning."""
         lake = cls(spark, root)
         for name in tables or schemas.SOURCE_TABLES:
-            df = read_table(spark, source_root, name)
             parts = schemas.PARTITIONS[name]
+            df = _for_write(read_table(spark, source_root, name), parts)
             writer = df.write.mode("overwrite")
             if parts:
                 writer = writer.partitionBy(*parts)
@@ -54,7 +54,7 @@ class Lake:
     # -- writing ---------------------------------------------------------
     def append(self, name: str, rows: DataFrame) -> None:
         parts = schemas.PARTITIONS[name]
-        writer = rows.select(*schemas.column_names(schemas.TABLES[name])).write.mode("append")
+        writer = _for_write(rows.select(*schemas.column_names(schemas.TABLES[name])), parts).write.mode("append")
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(self.path(name))
@@ -68,9 +68,9 @@ class Lake:
         """
         parts = schemas.PARTITIONS[name]
         cols = schemas.column_names(schemas.TABLES[name])
-        rows.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            *parts
-        ).parquet(self.path(name))
+        _for_write(rows.select(*cols), parts).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy(*parts).parquet(self.path(name))
         if partitions is None:
             return
         written = rows.select(*[F.col(p).alias(f"_w_{p}") for p in parts]).distinct()
@@ -153,6 +153,15 @@ class Lake:
         return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def _for_write(df: DataFrame, parts: list[str]) -> DataFrame:
+    """Ask adaptive execution to rebalance rows by partition value before a partitioned write.
+
+    Each table partition then gets a few evenly sized files instead of one small
+    file per task, and a partition holding a hot station is split across tasks.
+    """
+    return df.hint("rebalance", *parts) if parts else df
+
+
 def stable(df: DataFrame) -> DataFrame:
     """Cut lineage through the shared checkpoint folder before rewriting a table the plan reads."""
     from skyledger.session import checkpoint_root
