@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from skyledger import config, schemas
 from skyledger.functions import weather as W
 from skyledger.operators.revisions import quarantine_bad_rows
-from skyledger.plans.incremental import _label, run_recorded
+from skyledger.plans.incremental import run_label, run_recorded
 from skyledger.plans.lake import Lake, stable
 
 
@@ -42,7 +42,7 @@ def split_quarantine(lake: Lake, run_ts: dt.datetime, batch_days: list[dt.date]
         lake.replace_partitions("weather_accepted", tagged.where(F.col("reason").isNull()).drop("reason"), parts)
         lake.replace_partitions("weather_quarantine", tagged.where(F.col("reason").isNotNull()), parts)
 
-    days = run_recorded(lake, "quarantine", _label(run_ts), select, apply)
+    days = run_recorded(lake, "quarantine", run_label(run_ts), select, apply)
     return lake.rows_of("weather_quarantine", days.distinct(), "batch_day")
 
 
@@ -81,7 +81,7 @@ def merge_current_observations(lake: Lake, run_ts: dt.datetime) -> DataFrame:
         ).select(*schemas.column_names(schemas.CURRENT_OBSERVATIONS))
         lake.replace_partitions("current_observations", stable(state))
 
-    run_recorded(lake, "current", _label(run_ts), select, apply)
+    run_recorded(lake, "current", run_label(run_ts), select, apply)
     return lake.read("current_observations").drop("obs_day")
 
 

@@ -24,7 +24,7 @@ from skyledger.plans.lake import Lake, stable
 from skyledger.sources import payloads as P
 
 
-def _label(run_ts: dt.datetime, extra: str = "") -> str:
+def run_label(run_ts: dt.datetime, extra: str = "") -> str:
     """A unique run label that sorts by run time."""
     stamp = run_ts.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{extra + '-' if extra else ''}{uuid.uuid4().hex[:8]}"
@@ -83,7 +83,7 @@ def ingest_payloads(lake: Lake, run_ts: dt.datetime, day: dt.date | None = None)
     def apply(days: DataFrame) -> None:
         lake.replace_partitions("weather_raw", _ingest_rows(lake, days))
 
-    label = _label(run_ts, str(day) if day else "all")
+    label = run_label(run_ts, str(day) if day else "all")
     days = run_recorded(lake, "ingest", label, lambda: _ingest_selection(lake, day), apply)
     return lake.rows_of("weather_raw", days.select("batch_day").distinct(), "batch_day")
 
@@ -91,7 +91,7 @@ def ingest_payloads(lake: Lake, run_ts: dt.datetime, day: dt.date | None = None)
 # -- transform ------------------------------------------------------------
 
 
-def _rewrite_cleaned(lake: Lake, batches: DataFrame, new_rows: DataFrame, extra_partitions: DataFrame | None = None):
+def rewrite_cleaned(lake: Lake, batches: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Give every cleaned partition touched by ``new_rows`` its other batches' rows plus ``new_rows``.
 
     ``batches`` lists the (ingested_at, batch_day) slices being (re)written;
@@ -99,8 +99,6 @@ def _rewrite_cleaned(lake: Lake, batches: DataFrame, new_rows: DataFrame, extra_
     """
     new_rows = stable(new_rows)
     touched = new_rows.select("batch_day", "day").distinct()
-    if extra_partitions is not None:
-        touched = touched.unionByName(extra_partitions.select("batch_day", "day")).distinct()
     cleaned = lake.read("weather_cleaned")
     keep = (
         cleaned.join(touched, [cleaned["batch_day"].eqNullSafe(touched["batch_day"]),
@@ -125,9 +123,9 @@ def transform_batches(lake: Lake, run_ts: dt.datetime) -> DataFrame:
         stamps = batches.select("ingested_at", "batch_day", F.col("transformed_at").alias("_stamp"))
         raw_rows = lake.read("weather_raw").join(stamps, ["ingested_at", "batch_day"])
         enriched = silver_enrich(raw_rows, transformed_at=F.col("_stamp"))
-        _rewrite_cleaned(lake, batches, enriched)
+        rewrite_cleaned(lake, batches, enriched)
 
-    batches = run_recorded(lake, "transform", _label(run_ts), select, apply)
+    batches = run_recorded(lake, "transform", run_label(run_ts), select, apply)
     keys = batches.select("ingested_at", "batch_day").distinct()
     return lake.rows_of("weather_cleaned", keys, ["ingested_at", "batch_day"])
 
@@ -135,7 +133,7 @@ def transform_batches(lake: Lake, run_ts: dt.datetime) -> DataFrame:
 # -- daily summaries ------------------------------------------------------
 
 
-def _pending_days(lake: Lake, gate) -> DataFrame:
+def pending_days(lake: Lake, gate) -> DataFrame:
     cleaned = lake.read("weather_cleaned")
     loaded = lake.read("weather_daily").select("day").where(F.col("day").isNotNull()).distinct()
     counts = cleaned.where(F.col("day").isNotNull()).groupBy("day").agg(F.count("*").alias("rows"))
@@ -153,13 +151,13 @@ def gold_refresh(lake: Lake, run_ts: dt.datetime, gate=None) -> DataFrame:
 
     def select() -> DataFrame:
         g = default_gate(lake.read("locations")) if gate is None else F.lit(gate)
-        return _pending_days(lake, g).withColumn("loaded_at", W.ts_literal(run_ts))
+        return pending_days(lake, g).withColumn("loaded_at", W.ts_literal(run_ts))
 
     def apply(days: DataFrame) -> None:
         stamp = days.select(F.max("loaded_at")).scalar()
         lake.replace_partitions("weather_daily", rollup_days(lake, days, stamp))
 
-    days = run_recorded(lake, "gold", _label(run_ts), select, apply)
+    days = run_recorded(lake, "gold", run_label(run_ts), select, apply)
     return lake.rows_of("weather_daily", days.select("day").distinct(), "day")
 
 

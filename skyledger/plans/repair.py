@@ -17,7 +17,7 @@ from skyledger.functions import weather as W
 from skyledger.operators import quality
 from skyledger.operators.enrich import silver_enrich
 from skyledger.plans.backfill import backfill_window, fetched_rows, planned_days
-from skyledger.plans.incremental import _label, _rewrite_cleaned, rollup_days, run_recorded
+from skyledger.plans.incremental import rewrite_cleaned, rollup_days, run_label, run_recorded
 from skyledger.plans.lake import Lake, stable
 
 
@@ -70,11 +70,11 @@ def _land(lake: Lake, request_id: int, run_ts: dt.datetime, force: bool) -> Data
         if force:
             _replace_cleaned_days(lake, days, enriched)
         else:
-            _rewrite_cleaned(lake, batches, enriched)
+            rewrite_cleaned(lake, batches, enriched)
         _recompute_daily(lake, days, run_ts)
         _audit_days(lake, rows, run_ts)
 
-    label = _label(run_ts, f"{'force' if force else 'missing'}-{request_id}")
+    label = run_label(run_ts, f"{'force' if force else 'missing'}-{request_id}")
     days = run_recorded(lake, "backfill", label, select, apply)
     return lake.rows_of("weather_daily", _affected_days(days), "day")
 
@@ -126,5 +126,5 @@ def rebuild_from_bronze(lake: Lake, request_id: int, run_ts: dt.datetime) -> Dat
         _replace_cleaned_days(lake, days, silver_enrich(raw, run_ts))
         _recompute_daily(lake, days, run_ts)
 
-    days = run_recorded(lake, "rebuild", _label(run_ts, f"rebuild-{request_id}"), select, apply)
+    days = run_recorded(lake, "rebuild", run_label(run_ts, f"rebuild-{request_id}"), select, apply)
     return lake.rows_of("weather_cleaned", days.select(F.col("day").alias("batch_day")).distinct(), "batch_day")
