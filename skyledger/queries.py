@@ -435,4 +435,4 @@ def streaming_latest_reading_query(spark, root) -> DataFrame:
 def streaming_extreme_alerts_query(spark, root) -> DataFrame:
     out, ckpt = _stream_dirs(spark)
     S.run_to_end(S.extreme_alerts_stream(spark, root, out, ckpt))
-    return S.read_output(spark, out, "extreme_alerts").drop("epoch")
+    return S.read_output(spark, out, "extreme_first_seen").drop("obs_day")

@@ -90,6 +90,31 @@ def test_latest_reading_and_alerts(spark, sf01, scratch):
         "city", "date", "first_seen").agg(F.max("code").alias("weather_code"))
     alerts = S.read_output(spark, out, "extreme_alerts").drop("epoch")
     same(alerts, worst)
+    same(S.read_output(spark, out, "extreme_first_seen").drop("obs_day"), worst)
+
+
+def test_first_seen_corrected_by_a_late_earlier_delivery(spark, sf01, scratch):
+    import time
+
+    raw = read_table(spark, sf01, "weather_raw")
+    code = W.truncated_code("weather_code")
+    extreme = raw.where(F.col("city").isNotNull() & F.col("date").isNotNull()
+                        & code.isin([75, 76, 77, 85, 86, 95, 96, 97, 98, 99]))
+    newest = extreme.select(F.max("ingested_at")).first()[0]
+    landing = os.path.join(scratch, "landing", "weather_raw.parquet")
+    # Newer deliveries land first, the older ones afterwards.
+    raw.where(F.col("ingested_at") >= F.lit(newest)).coalesce(1).write.parquet(landing)
+    time.sleep(1.1)
+    raw.where(F.col("ingested_at") < F.lit(newest)).coalesce(1).write.mode("append").parquet(landing)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    S.run_to_end(S.extreme_alerts_stream(spark, os.path.join(scratch, "landing"), out, ckpt, max_files=1))
+    keyed = extreme.withColumn("code", code)
+    first = keyed.groupBy("city", "date").agg(F.min("ingested_at").alias("first_seen"))
+    worst = keyed.join(first, ["city", "date"]).where(F.col("ingested_at") == F.col("first_seen")).groupBy(
+        "city", "date", "first_seen").agg(F.max("code").alias("weather_code"))
+    same(S.read_output(spark, out, "extreme_first_seen").drop("obs_day"), worst)
+    alerts = S.read_output(spark, out, "extreme_alerts")
+    assert alerts.count() == alerts.select("city", "date").distinct().count()
 
 
 def test_quality_monitor_with_batches_split_across_micro_batches(spark, sf01, scratch):
