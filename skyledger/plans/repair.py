@@ -26,7 +26,7 @@ def _window_days(lake: Lake, request_id: int) -> DataFrame:
     return planned_days(backfill_window(requests)).select("day")
 
 
-def _mode(lake: Lake, request_id: int) -> str | None:
+def request_mode(lake: Lake, request_id: int) -> str | None:
     requests = lake.read("backfill_requests").where(F.col("request_id") == F.lit(request_id))
     row = backfill_window(requests).select("mode").first()
     return row["mode"] if row else None
@@ -102,7 +102,7 @@ def backfill_force(lake: Lake, request_id: int, run_ts: dt.datetime) -> DataFram
 
     A request flagged to skip the raw layer is a rebuild instead.
     """
-    if _mode(lake, request_id) == "rebuild":
+    if request_mode(lake, request_id) == "rebuild":
         rebuild_from_bronze(lake, request_id, run_ts)
         days = _window_days(lake, request_id).join(
             lake.read("weather_raw").select(F.col("batch_day").alias("day")).distinct(), "day", "left_semi"
