@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ ROW, ID, TEXT = "row_key", "doc_id", "text"
 #: All other columns of a document, for operators that return whole documents.
 OTHERS = "others"
 NO_ID = np.iinfo(np.int64).max
+#: Windows of all fragments, copies included, that a task decides on together.
+WINDOWS_AT_ONCE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -153,11 +156,21 @@ def _equal_to_previous(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return same
 
 
+def _without_copies(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Empty the fragments that are the same as the one before them, so a group of copies is held once."""
+    data, offsets = ts.text_bytes(batch.column("fragment"))
+    same = np.r_[False, _equal_to_previous(data, offsets)]
+    for name in ("anchor", "count", "lead"):
+        values = batch.column(name).to_numpy()
+        same[1:] &= values[1:] == values[:-1]
+    return batch.set_column(batch.schema.get_field_index("fragment"), "fragment", ts.binary_column(data, offsets[:-1], np.where(same, offsets[:-1], offsets[1:])))
+
+
 def _decided(batch: pa.RecordBatch, what: Windows, index: Index, later_only: bool) -> Iterator[pa.RecordBatch]:
     """Index one shard and report the runs of windows to remove."""
     column = {name: batch.column(name).to_numpy() for name in ("anchor", ROW, ID, "first", "count", "lead")}
     data, offsets = ts.text_bytes(batch.column("fragment"))
-    new = np.r_[True, ~_equal_to_previous(data, offsets) | np.any([column[k][1:] != column[k][:-1] for k in ("anchor", "count", "lead")], axis=0)]
+    new = np.diff(offsets) > 0
     kind, chosen = np.cumsum(new) - 1, np.flatnonzero(new)
     lengths = np.diff(offsets)[chosen]
     shard = Shard(data[ts.ragged(offsets[chosen], lengths)], np.r_[0, np.cumsum(lengths)], np.cumsum(np.r_[True, np.diff(column["anchor"][chosen]) != 0]) - 1, column["lead"][chosen], column["count"][chosen].astype(np.int64))
@@ -169,27 +182,33 @@ def _decided(batch: pa.RecordBatch, what: Windows, index: Index, later_only: boo
     np.minimum.at(lowest, classes, np.minimum.reduceat(column[ID], chosen)[owner])
     begins = np.cumsum(shard.count) - shard.count
     count = column["count"].astype(np.int64)
-    window = classes[ts.ragged(begins[kind], count)]
-    holder = np.repeat(np.arange(len(kind)), count)
-    hit = lowest[window] < column[ID][holder] if later_only else weight[window] > 1
-    at = np.flatnonzero(hit)
-    if not len(at):
-        return
-    starts = np.flatnonzero(np.r_[True, (np.diff(at) != 1) | (holder[at[1:]] != holder[at[:-1]])])
-    own = holder[at[starts]]
-    inner = at[starts] - (np.cumsum(count) - count)[own]
-    yield pa.record_batch([pa.array(column[ROW][own]), pa.array((column["first"][own] + inner).astype(np.int32)), pa.array(np.diff(np.r_[starts, len(at)]).astype(np.int32))], names=[ROW, "first", "count"])
+    total, first = np.r_[0, np.cumsum(count)], 0
+    while first < len(kind):
+        last = max(first + 1, int(np.searchsorted(total, total[first] + WINDOWS_AT_ONCE, "right")) - 1)
+        rows = np.arange(first, last)
+        window = classes[ts.ragged(begins[kind[rows]], count[rows])]
+        holder = np.repeat(rows, count[rows])
+        at = np.flatnonzero(lowest[window] < column[ID][holder] if later_only else weight[window] > 1)
+        starts = np.flatnonzero(np.r_[True, (np.diff(at) != 1) | (holder[at[1:]] != holder[at[:-1]])][: len(at)])
+        own = holder[at[starts]]
+        inner = at[starts] + total[first] - total[own]
+        yield pa.record_batch([pa.array(column[ROW][own]), pa.array((column["first"][own] + inner).astype(np.int32)), pa.array(np.diff(np.r_[starts, len(at)]).astype(np.int32))], names=[ROW, "first", "count"])
+        first = last
 
 
 def _shards(what: Windows, index: Index, later_only: bool, shard_windows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def decide(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _decided(pa.Table.from_batches(held).combine_chunks().to_batches()[0], what, index, later_only)
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, windows = [], 0
-        for batch in batches:
+        for batch in map(_without_copies, batches):
             while batch.num_rows:
-                total = np.cumsum(batch.column("count").to_numpy(), dtype=np.int64)
+                distinct = np.where(pc.binary_length(batch.column("fragment")).to_numpy() > 0, batch.column("count").to_numpy(), 0)
+                total = np.cumsum(distinct, dtype=np.int64)
                 anchors = batch.column("anchor").to_numpy()
                 if held and held[-1].column("anchor")[-1].as_py() != anchors[0] and windows >= shard_windows:
-                    yield from _decided(pa.Table.from_batches(held).combine_chunks().to_batches()[0], what, index, later_only)
+                    yield from decide(held)
                     held, windows = [], 0
                 cuts = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
                 full = cuts[np.searchsorted(total[cuts - 1], max(1, shard_windows - windows)) :]
@@ -198,7 +217,7 @@ def _shards(what: Windows, index: Index, later_only: bool, shard_windows: int) -
                 windows += int(total[size - 1])
                 batch = batch.slice(size)
         if held:
-            yield from _decided(pa.Table.from_batches(held).combine_chunks().to_batches()[0], what, index, later_only)
+            yield from decide(held)
 
     return search
 
