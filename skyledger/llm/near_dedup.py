@@ -9,7 +9,7 @@ sets.  Documents with equal sets count as one until the end, so large groups of
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +24,7 @@ from skyledger.llm.components import connected_components, stored
 TREES, DEPTH = 8, 8
 HASHES = np.random.default_rng(5).integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Regions with more documents than this are told apart by longer prefixes.
-CROWDED = 256
+CROWDED = 2048
 #: Candidates agree in this share of their sketches at least; the rest is checked on full sets.
 SKETCH_SHARE = 0.55
 #: Rows of a tree that a task looks at together.
@@ -114,16 +114,14 @@ def region_ends(tree: np.ndarray, order: np.ndarray) -> np.ndarray:
     return np.where(crowded, np.minimum(ends, np.arange(n) + CROWDED), ends)
 
 
-def _pairs(rows: pa.Table, similarity: Similarity, best_only: bool) -> pa.RecordBatch:
-    rows = rows.combine_chunks().to_batches()[0]
-    tree, ids, size, group = (rows.column(c).to_numpy() for c in ("tree", "doc_id", "n_shingles", "group"))
+def _near_pairs(rows: pa.RecordBatch, similarity: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of rows of one region and different groups whose sketches agree, and how much they do."""
+    tree, size, group = (rows.column(c).to_numpy() for c in ("tree", "n_shingles", "group"))
     sketch = _matrix(rows.column("sketch"), len(HASHES))
     ends = region_ends(tree, _matrix(rows.column("order"), 4 * DEPTH).view(">u4"))
-    count = ends - np.arange(len(ids)) - 1
-    found = []
-    total = np.r_[0, np.cumsum(count)]
-    first = 0
-    while first < len(ids):
+    count = ends - np.arange(len(tree)) - 1
+    found, total, first = [], np.r_[0, np.cumsum(count)], 0
+    while first < len(tree):
         last = max(first + 1, int(np.searchsorted(total, total[first] + 500_000, "right")) - 1)
         i = np.repeat(np.arange(first, last), count[first:last])
         j = ts.ragged(np.arange(first, last) + 1, count[first:last])
@@ -131,35 +129,89 @@ def _pairs(rows: pa.Table, similarity: Similarity, best_only: bool) -> pa.Record
         i, j = i[near], j[near]
         same = (sketch[i] == sketch[j]).sum(1)
         near = same >= SKETCH_SHARE * len(HASHES)
-        found.append((np.maximum(ids[i], ids[j])[near], np.minimum(ids[i], ids[j])[near], same[near]))
+        found.append((i[near], j[near], same[near]))
         first = last
-    high, low, same = (np.concatenate(x) for x in zip(*found))
-    order = np.lexsort((low, -same, high) if best_only else (same, low, high))
-    high, low, same = high[order], low[order], same[order]
-    new = np.r_[True, (high[1:] != high[:-1]) | ((low[1:] != low[:-1]) & (not best_only))][: len(high)]
-    return pa.record_batch([pa.array(high[new]), pa.array(low[new]), pa.array(same[new].astype(np.int32))], names=["high", "low", "same"])
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def _candidates(similarity: Similarity, best_only: bool):
+def central_partners(rows: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
+    """For each document, the candidate whose sketch agrees most with its whole region."""
+    i, j, same = _near_pairs(rows, similarity)
+    ids = rows.column("doc_id").to_numpy()
+    i, j = np.r_[i, j], np.r_[j, i]
+    score = np.bincount(i, np.r_[same, same], len(ids)).astype(np.int64)[j]
+    order = np.lexsort((ids[j], -score, i))
+    order = order[np.flatnonzero(np.r_[True, np.diff(i[order]) != 0][: len(i)])]
+    return pa.record_batch([pa.array(ids[i[order]]), pa.array(ids[j[order]]), pa.array(score[order])], names=["doc_id", "partner", "score"])
+
+
+def documents_apart(rows: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
+    """Documents that have a candidate in another group."""
+    i, j, _ = _near_pairs(rows, similarity)
+    return pa.record_batch([pa.array(np.unique(rows.column("doc_id").to_numpy()[np.r_[i, j]]))], names=["doc_id"])
+
+
+def overlaps(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Do two sorted sets share at least ``percent`` of their union?"""
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= percent * (len(a) + len(b) - common)
+
+
+def links_between_groups(rows: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
+    """Compare the full sets of candidates, the most similar first, until their groups are one."""
+    i, j, same = _near_pairs(rows, similarity)
+    ids, group = rows.column("doc_id").to_numpy(), rows.column("group").to_pylist()
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("shingles")]
+    joined: dict[int, int] = {}
+
+    def root(x: int) -> int:
+        while x in joined:
+            x = joined[x]
+        return x
+
+    links = []
+    for k in np.argsort(-same, kind="stable"):
+        a, b = root(group[i[k]]), root(group[j[k]])
+        if a != b and overlaps(sets[i[k]], sets[j[k]], similarity.percent):
+            joined[max(a, b)] = min(a, b)
+            links.append((int(ids[i[k]]), int(ids[j[k]])))
+    return pa.record_batch([pa.array([max(x) for x in links], pa.int64()), pa.array([min(x) for x in links], pa.int64())], names=["high", "low"])
+
+
+def _by_region(look: Callable[[pa.RecordBatch, Similarity], pa.RecordBatch], similarity: Similarity) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Hand whole regions of the sorted trees to ``look``, as many as make ``ROWS_TOGETHER`` rows."""
+
+    def whole(table: pa.Table) -> pa.RecordBatch:
+        return look(table.combine_chunks().to_batches()[0], similarity)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
             held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
             if held.num_rows >= ROWS_TOGETHER:
-                # Whole regions are looked at; a region larger than that is continued with its last rows.
-                last = held.slice(held.num_rows - 1)
-                whole = held.num_rows
                 key = _matrix(held.column("order").combine_chunks(), 4 * DEPTH)[:, :4]
-                open_ = np.flatnonzero((key != key[-1]).any(1) | (held.column("tree").to_numpy() != last.column("tree")[0].as_py()))
-                cut = int(open_[-1]) + 1 if len(open_) else whole
-                yield _pairs(held.slice(0, cut), similarity, best_only)
-                held = held.slice(cut if len(open_) else whole - CROWDED)
+                tree = held.column("tree").to_numpy()
+                earlier = np.flatnonzero((key != key[-1]).any(1) | (tree != tree[-1]))
+                # A region that is larger than all rows held is continued with its last rows.
+                cut = int(earlier[-1]) + 1 if len(earlier) else held.num_rows
+                yield whole(held.slice(0, cut))
+                held = held.slice(cut if len(earlier) else cut - CROWDED)
         if held is not None and held.num_rows:
-            yield _pairs(held, similarity, best_only)
+            yield whole(held)
 
     return compare
 
 
+def _sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, data, offsets in ts.runs(batch.column("text")):
+                sets, begin = shingle_sets(data, offsets, size)
+                yield pa.record_batch([batch.column("doc_id").slice(first, last - first), ts.binary_column(sets.view(np.uint8), 8 * begin[:-1], 8 * begin[1:])], names=["of_doc", "shingles"])
+
+    return scan
+
+
 def _sets_of_pairs(size: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,8 +240,7 @@ def _confirmed(percent: int):
                 if waiting is None or waiting[0] != (high, low):
                     waiting = (high, low), own
                     continue
-                common = len(np.intersect1d(waiting[1], own, assume_unique=True))
-                if 100 * common >= percent * (len(own) + len(waiting[1]) - common):
+                if overlaps(waiting[1], own, percent):
                     links.append((high, low))
             if links:
                 high, low = zip(*links)
@@ -215,9 +266,10 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     are rows without an id.  Rows with equal ids are one document with several texts.  Other columns
     are ignored.  ``docs`` must be a stored table.
 
-    Two passes look for links.  In the first, each document is checked against the most similar one
-    with a smaller id, which joins most groups; in the second, candidates that are still apart are
-    all checked.
+    Copies of one text may be more like it than like each other.  So each document is first checked
+    against the most central candidate of its region, which joins most groups.  Then the documents
+    that still have candidates in other groups bring their full sets to their regions, and all such
+    pairs are checked there.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     columns = "doc_id long, n_shingles long, code long, code_2 long, orders binary, sketch binary"
@@ -229,18 +281,21 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     trees = F.explode(F.expr(f"transform(sequence(0, {TREES - 1}), i -> struct(i as tree, substring(orders, i * {4 * DEPTH} + 1, {4 * DEPTH}) as order))"))
     forest = stored(single.select("doc_id", "n_shingles", "sketch", trees.alias("at")).select("at.*", "doc_id", "n_shingles", "sketch").repartitionByRange("tree", "order").sortWithinPartitions("tree", "order", "doc_id"), "forest")
 
-    def candidates(rows: DataFrame, best_only: bool) -> DataFrame:
+    def in_regions(rows: DataFrame, look: Callable, fields: str, *more: str) -> DataFrame:
         ordered = rows.repartitionByRange("tree", "order").sortWithinPartitions("tree", "order", "doc_id")
-        return ordered.select("tree", "order", "doc_id", "n_shingles", "sketch", "group").mapInArrow(_candidates(similarity, best_only), "high long, low long, same int")
+        return ordered.select("tree", "order", "doc_id", "n_shingles", "sketch", "group", *more).mapInArrow(_by_region(look, similarity), fields)
 
-    best = candidates(forest.withColumn("group", F.col("doc_id")), True).groupBy("high").agg(F.max(F.struct("same", (-F.col("low")).alias("low"))).alias("best"))
-    tried = stored(best.select("high", (-F.col("best.low")).alias("low")), "pairs")
-    links = stored(confirmed_links(docs, tried, similarity), "confirmed")
+    central = in_regions(forest.withColumn("group", F.col("doc_id")), central_partners, "doc_id long, partner long, score long")
+    central = central.groupBy("doc_id").agg(F.max(F.struct("score", (-F.col("partner")).alias("partner"))).alias("best")).select("doc_id", (-F.col("best.partner")).alias("partner"))
+    pairs = stored(central.select(F.greatest("doc_id", "partner").alias("high"), F.least("doc_id", "partner").alias("low")).distinct(), "pairs")
+    links = stored(confirmed_links(docs, pairs, similarity), "confirmed")
     groups = connected_components(links)
     grouped = forest.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "doc_id"))
-    apart = stored(candidates(grouped, False).select("high", "low").distinct().join(tried, ["high", "low"], "left_anti"), "pairs")
+    apart = stored(in_regions(grouped, documents_apart, "doc_id long").distinct(), "apart")
     if not apart.isEmpty():
-        groups = connected_components(links.union(confirmed_links(docs, apart, similarity)))
+        sets = docs.join(apart, "doc_id").mapInArrow(_sets(similarity.words), "of_doc long, shingles binary")
+        more = in_regions(grouped.join(sets, F.col("doc_id") == F.col("of_doc")), links_between_groups, "high long, low long", "shingles")
+        groups = connected_components(links.union(more))
     first = first.join(groups, F.col("same_as") == F.col("node"), "left").select(*same_set, F.coalesce("component", "same_as").alias("component_id"))
     # Rows that share an id share its component.
     named = signed.select("doc_id", *same_set).join(first, same_set, "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
