@@ -1,5 +1,5 @@
 -- Daily summary per city and reporting day (UTC+8) of cleaned hourly rows.
--- Means are exact means of whole hundredths rounded half to even; the dominant
+-- Means of whole hundredths are rounded to hundredths as doubles, halves to even; the dominant
 -- label has the most rows, then the earliest first hour, then the greatest name.
 WITH rows AS (
   SELECT city, date AT TIME ZONE 'UTC' AS ts,
@@ -19,18 +19,18 @@ WITH rows AS (
 ),
 agg AS (
   SELECT city, day,
-    round_even(sum(CAST(round_even(t * 100, 0) AS BIGINT)) / count(t), 0) / 100 AS avg_temperature,
+    round_even(sum(CAST(round_even(t * 100, 0) AS BIGINT)) / (count(t) * 100) * 100, 0) / 100 AS avg_temperature,
     min(t) AS min_temperature,
     max(t) AS max_temperature,
-    round_even(sum(CAST(round_even(a * 100, 0) AS BIGINT)) / count(a), 0) / 100 AS avg_apparent_temperature,
-    round_even(sum(CAST(round_even(h * 100, 0) AS BIGINT)) / count(h), 0) / 100 AS avg_humidity,
+    round_even(sum(CAST(round_even(a * 100, 0) AS BIGINT)) / (count(a) * 100) * 100, 0) / 100 AS avg_apparent_temperature,
+    round_even(sum(CAST(round_even(h * 100, 0) AS BIGINT)) / (count(h) * 100) * 100, 0) / 100 AS avg_humidity,
     coalesce(sum(CAST(round_even(p * 100, 0) AS BIGINT)), 0) / 100 AS total_precipitation,
     max(p) AS max_precipitation,
-    round_even(sum(CAST(round_even(w * 100, 0) AS BIGINT)) / count(w), 0) / 100 AS avg_wind_speed,
+    round_even(sum(CAST(round_even(w * 100, 0) AS BIGINT)) / (count(w) * 100) * 100, 0) / 100 AS avg_wind_speed,
     max(g) AS max_wind_gusts,
-    round_even(sum(CAST(round_even(c * 100, 0) AS BIGINT)) / count(c), 0) / 100 AS avg_cloud_cover,
+    round_even(sum(CAST(round_even(c * 100, 0) AS BIGINT)) / (count(c) * 100) * 100, 0) / 100 AS avg_cloud_cover,
     max(u) AS max_uv_index,
-    round_even(sum(CAST(round_even(v * 100, 0) AS BIGINT)) / count(v), 0) / 100 AS avg_visibility,
+    round_even(sum(CAST(round_even(v * 100, 0) AS BIGINT)) / (count(v) * 100) * 100, 0) / 100 AS avg_visibility,
     CAST(count_if(is_extreme_weather) AS BIGINT) AS extreme_weather_hours,
     CAST(count_if(feels_hotter) AS BIGINT) AS feels_hotter_hours,
     CAST(count(*) AS BIGINT) AS hours_of_data

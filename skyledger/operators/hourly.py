@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger import config
 from skyledger.functions import weather as W
 
 
@@ -162,8 +163,12 @@ def _hourly_readings(cleaned: DataFrame) -> DataFrame:
 
 
 def fit_anomaly_model(cleaned: DataFrame) -> DataFrame:
-    """Per station and local hour of day: reading count, mean and sample standard deviation."""
-    return _hourly_readings(cleaned).groupBy("city", "hour").agg(
+    """Per station and local hour of day: reading count, mean and sample standard deviation.
+
+    Readings no thermometer outdoors gives, such as sentinels, are left out of the fit but still scored.
+    """
+    plausible = F.col("temperature").between(config.TEMPERATURE_MIN, config.TEMPERATURE_MAX)
+    return _hourly_readings(cleaned).where(plausible).groupBy("city", "hour").agg(
         F.count("*").alias("samples"),
         F.avg("temperature").alias("expected"),
         F.stddev_samp("temperature").alias("spread"),

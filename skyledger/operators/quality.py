@@ -103,7 +103,7 @@ def check_results(raw: DataFrame, locations: DataFrame, keys: list[str] | None =
     missing = missing_names(raw.select(*keys, "city"), locations, keys, batches)
     missing_agg = missing.groupBy(*keys).agg(
         F.count("*").alias("missing_count"),
-        F.array_sort(F.collect_list(F.concat(F.lit("'"), F.col("name"), F.lit("'")))).alias("missing_list"),
+        F.transform(F.array_sort(F.collect_list("name")), lambda n: F.concat(F.lit("'"), n, F.lit("'"))).alias("missing_list"),
     )
     rows = profile.join(missing_agg, keys, "left")
     n = F.coalesce(F.col("rows_checked"), F.lit(0)).cast("long")

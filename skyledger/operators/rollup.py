@@ -70,8 +70,9 @@ def finish_rollup(partials: DataFrame, loaded_at: Column) -> DataFrame:
     """Turn partial measures into the 18 published measures plus ``loaded_at``."""
     cols = {}
     for out in _MEANS:
-        mean_h = F.try_divide(F.col(f"_{out}_sum"), F.col(f"_{out}_n"))
-        cols[out] = F.rint(mean_h) / 100
+        # The mean as a double is what gets rounded, so 9.995, which lies below the tie, gives 9.99.
+        mean = F.try_divide(F.col(f"_{out}_sum"), F.col(f"_{out}_n") * 100)
+        cols[out] = F.rint(mean * 100) / 100
     cols["total_precipitation"] = F.coalesce(F.col("_total_precipitation_sum"), F.lit(0)) / 100
     for out, (_, labels) in _CATEGORIES.items():
         candidates = []

@@ -134,16 +134,15 @@ def transform_batches(lake: Lake, run_ts: dt.datetime) -> DataFrame:
 
 
 def pending_days(lake: Lake, gate) -> DataFrame:
-    cleaned = lake.read("weather_cleaned")
-    loaded = lake.read("weather_daily").select("day").where(F.col("day").isNotNull()).distinct()
-    counts = cleaned.where(F.col("day").isNotNull()).groupBy("day").agg(F.count("*").alias("rows"))
-    return counts.where(F.col("rows") >= gate).join(loaded, "day", "left_anti").select("day")
+    loaded = [r[0] for r in lake.read("weather_daily").select("day").distinct().collect() if r[0] is not None]
+    open_days = F.col("day").isNotNull() & ~F.col("day").isin(loaded) if loaded else F.col("day").isNotNull()
+    counts = lake.read("weather_cleaned").where(open_days).groupBy("day").agg(F.count("*").alias("rows"))
+    return counts.where(F.col("rows") >= gate).select("day")
 
 
 def rollup_days(lake: Lake, days: DataFrame, loaded_at) -> DataFrame:
     """Daily rows for the listed reporting days from all their cleaned rows (stored day prunes partitions)."""
-    cleaned = lake.read("weather_cleaned").join(days.select("day"), "day", "left_semi")
-    return daily_rollup(cleaned, loaded_at=loaded_at).join(days.select("day"), "day", "left_semi")
+    return daily_rollup(lake.rows_of_days("weather_cleaned", "day", days), loaded_at=loaded_at)
 
 
 def gold_refresh(lake: Lake, run_ts: dt.datetime, gate=None) -> DataFrame:

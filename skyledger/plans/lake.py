@@ -32,8 +32,19 @@ class Lake:
     def rows_of(self, name: str, keep: DataFrame, on) -> DataFrame:
         """Rows of table ``name`` matching ``keep`` on ``on``, in the table's column order."""
         cols = schemas.column_names(schemas.TABLES[name])
+        if on in schemas.PARTITIONS[name]:
+            return self.rows_of_days(name, on, keep)
         return self.read(name).join(keep, on, "left_semi").select(*cols)
 
+    def rows_of_days(self, name: str, column: str, days: DataFrame) -> DataFrame:
+        """Rows of table ``name`` whose partition ``column`` is among ``days``; reads only their files.
+
+        The list of days is bounded by the calendar, so it is brought to the driver and becomes a
+        partition filter.
+        """
+        listed = [r[0] for r in days.select(column).distinct().collect() if r[0] is not None]
+        return self.read(name).where(F.col(column).isin(listed) if listed else F.lit(False))
+
     def path(self, name: str) -> str:
         return table_path(self.root, name)
 
@@ -138,7 +149,8 @@ class Lake:
         for status in fs.listStatus(jpath):
             label = status.getPath().getName()
             run = status.getPath()
-            has_intent = fs.exists(run.suffix("/intent.parquet"))
+            # An intent that stopped half-written selected nothing yet.
+            has_intent = fs.exists(run.suffix("/intent.parquet/_SUCCESS"))
             done = fs.exists(run.suffix("/_DONE"))
             if has_intent and not done:
                 labels.append(label)
@@ -169,11 +181,3 @@ def stable(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
-
-def distinct_values(df: DataFrame, column: str) -> list:
-    """Distinct values of a small key column (days or batch stamps) for logging and partition specs."""
-    return [r[0] for r in df.select(column).distinct().collect()]
-
-
-def lit_in(column: str, values: list):
-    return F.col(column).isin(values) if values else F.lit(False)

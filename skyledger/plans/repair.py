@@ -74,8 +74,9 @@ def _land(lake: Lake, request_id: int, run_ts: dt.datetime, force: bool) -> Data
         _recompute_daily(lake, days, run_ts)
         _audit_days(lake, rows, run_ts)
 
-    label = run_label(run_ts, f"{'force' if force else 'missing'}-{request_id}")
-    days = run_recorded(lake, "backfill", label, select, apply)
+    # Each mode finishes its own interrupted runs: they treat the cleaned rows of a day differently.
+    mode = "force" if force else "missing"
+    days = run_recorded(lake, f"backfill_{mode}", run_label(run_ts, f"{mode}-{request_id}"), select, apply)
     return lake.rows_of("weather_daily", _affected_days(days), "day")
 
 
@@ -122,7 +123,7 @@ def rebuild_from_bronze(lake: Lake, request_id: int, run_ts: dt.datetime) -> Dat
         return _window_days(lake, request_id).join(held, "day", "left_semi")
 
     def apply(days: DataFrame) -> None:
-        raw = lake.read("weather_raw").join(days.select(F.col("day").alias("batch_day")), "batch_day", "left_semi")
+        raw = lake.rows_of_days("weather_raw", "batch_day", days.select(F.col("day").alias("batch_day")))
         _replace_cleaned_days(lake, days, silver_enrich(raw, run_ts))
         _recompute_daily(lake, days, run_ts)
 

@@ -409,7 +409,7 @@ def streaming_ingest_payloads_query(spark, root) -> DataFrame:
     out, ckpt = _stream_dirs(spark)
     for q in S.ingest_payloads_stream(spark, root, out, ckpt, _t(spark, root, "locations")):
         S.run_to_end(q)
-    return S.read_output(spark, out, "weather_raw_stream")
+    return S.read_output(spark, out, "weather_raw_stream").drop("epoch")
 
 
 def streaming_daily_rollup_query(spark, root) -> DataFrame:

@@ -19,8 +19,7 @@ JOB_CONF = {
 
 # Starting points for a large cluster (hundreds of executors, tens of TB per run).  Shuffle
 # partition counts are left high and coalesced by adaptive execution to ~256 MB each; skewed
-# partitions are split; files are read in 256 MB splits.  Broadcasts are decided at runtime
-# from measured sizes only.
+# partitions are split; files are read in 256 MB splits.  Sides of up to 64 MB are broadcast.
 CLUSTER_CONF = {
     "spark.sql.shuffle.partitions": "4000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
@@ -28,7 +27,7 @@ CLUSTER_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
     "spark.sql.files.maxPartitionBytes": "256m",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.parquet.aggregatePushdown": "true",
 }
@@ -62,7 +61,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     A cluster names a shared folder there; only when the setting is absent (a
-    local session, as in tests) is a fresh folder chosen and registered.
+    local session, as in tests) is a fresh folder chosen and registered.  On a
+    cluster without the setting this raises an error, since a folder on one
+    machine is of no use to the others.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -72,6 +73,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     local = tempfile.mkdtemp(prefix="skyledger-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local

@@ -28,10 +28,6 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
     return payloads.distinct()
 
 
-def _steps() -> Column:
-    return F.try_divide(F.col("end_s") - F.col("start_s"), F.col("interval_s"))
-
-
 def _decodable() -> Column:
     s, e, i = F.col("start_s"), F.col("end_s"), F.col("interval_s")
     ok = s.isNotNull() & e.isNotNull() & i.isNotNull() & (i > 0) & (e > s)
@@ -143,6 +139,6 @@ def unfetched_locations(locations: DataFrame, payloads: DataFrame, day: dt.date)
 def chosen_payloads(payloads: DataFrame, locations: DataFrame) -> DataFrame:
     """Per location and batch day, the valid payload requested last (ties: greatest payload_id)."""
     valid = valid_payloads(payloads, locations)
-    order = W.newest_first_order("requested_at", "payload_id")
-    best = valid.groupBy("location_id", "batch_day").agg(F.max_by("payload_id", order).alias("payload_id"))
+    newest = F.max(F.struct("requested_at", "payload_id"))["payload_id"]
+    best = valid.groupBy("location_id", "batch_day").agg(newest.alias("payload_id"))
     return valid.join(best, ["location_id", "batch_day", "payload_id"], "left_semi")

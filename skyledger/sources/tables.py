@@ -8,8 +8,6 @@ elsewhere.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
@@ -34,8 +32,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def _missing(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return not os.path.exists(path.replace("file:", "", 1))
+    """Look the path up as Spark does: without a scheme, on the default file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -18,7 +18,8 @@ def test_model_matches_pandas(spark, sf01):
                          & F.col("temperature_2m").isNotNull()).select("city", "date", "temperature_2m").toPandas()
     rows = rows[~np.isnan(rows["temperature_2m"])]
     rows["hour"] = (rows["date"] + pd.Timedelta(hours=8)).dt.hour
-    stats = rows.groupby(["city", "hour"])["temperature_2m"].agg(["mean", "std", "count"]).reset_index()
+    plausible = rows[rows["temperature_2m"].between(-50, 60)]
+    stats = plausible.groupby(["city", "hour"])["temperature_2m"].agg(["mean", "std", "count"]).reset_index()
     assert len(got) == len(rows)
     merged = got.merge(stats, on=["city", "hour"])
     assert np.allclose(merged["expected"], merged["mean"])

@@ -50,8 +50,7 @@ def expected(rows):
         mean = None
         if ts_vals:
             total = sum(round(v * 100) for v in ts_vals)
-            q = (Decimal(total) / Decimal(len(ts_vals))).quantize(Decimal(1), rounding=ROUND_HALF_EVEN)
-            mean = float(q) / 100
+            mean = round(total / (len(ts_vals) * 100) * 100) / 100
         precip = [x[2] for x in items if x[2] is not None]
         counts = defaultdict(lambda: [0, None])
         for ts, t, _, _, _ in items:

@@ -140,3 +140,47 @@ def test_quality_monitor_with_batches_split_across_micro_batches(spark, sf01, sc
     got = S.read_output(spark, out, "monitor_results").drop("epoch")
     expected = quality.quality_report(raw, locations)
     same(got.select(*expected.columns), expected)
+
+
+def land(rows, path):
+    """Land rows as the next file of a stream's source folder."""
+    import time
+
+    rows.coalesce(1).write.mode("append").parquet(path)
+    time.sleep(1.1)
+
+
+def test_late_data_is_never_dropped(spark, sf01, scratch):
+    """Made-up arrival order: a payload 60 days late, an extreme hour 90 days old, an older batch last."""
+    locations = read_table(spark, sf01, "locations")
+    out, ckpt, landing = (os.path.join(scratch, x) for x in ("out", "ckpt", "landing"))
+    valid = P.valid_payloads(read_table(spark, sf01, "payloads"), locations).orderBy("payload_id").limit(3)
+    rows = spark.createDataFrame(valid.collect(), valid.schema).select(*schemas.column_names(schemas.PAYLOADS))
+    ids = sorted(r.payload_id for r in rows.collect())
+    for days, payload_id in zip((0, -30, -60), ids):
+        late = F.col("requested_at") + F.make_dt_interval(F.lit(days))
+        land(rows.where(F.col("payload_id") == payload_id).withColumn("requested_at", late), f"{landing}/payloads.parquet")
+    for q in S.ingest_payloads_stream(spark, landing, out, ckpt, locations, max_files=1):
+        S.run_to_end(q)
+    taken = S.read_output(spark, out, "payload_ids_stream")
+    assert sorted(r.payload_id for r in taken.collect()) == ids
+    assert S.read_output(spark, out, "weather_raw_stream").count() == P.explode_payloads(rows, locations).count()
+
+    raw = read_table(spark, sf01, "weather_raw").where("city is not null and date is not null")
+    one = spark.createDataFrame(raw.limit(1).collect(), raw.schema).withColumn("weather_code", F.lit(95.0))
+    for days in (0, -90, -45):
+        shift = F.make_dt_interval(F.lit(days))
+        land(one.withColumns({"date": F.col("date") + shift, "ingested_at": F.col("ingested_at") + shift}), f"{landing}/weather_raw.parquet")
+    S.run_to_end(S.extreme_alerts_stream(spark, landing, out, ckpt, max_files=1))
+    assert S.read_output(spark, out, "extreme_alerts").count() == 3
+    S.run_to_end(S.quality_monitor_stream(spark, landing, out, ckpt, locations, max_files=1))
+    assert S.read_output(spark, out, "monitor_results").select("ingested_at").distinct().count() == 2
+
+
+def test_means_round_as_doubles(spark):
+    """Made-up readings whose means, 9.995 and 0.545, lie just below and just above a tie."""
+    stamp = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    values = {"a": (9.99, 10.0), "b": (0.54, 0.55)}
+    rows = [(stamp, city, stamp, *[v] * 13, stamp.date()) for city, pair in values.items() for v in pair]
+    got = daily_rollup(silver_enrich(spark.createDataFrame(rows, schemas.WEATHER_RAW), stamp), stamp)
+    assert {r.city: r.avg_temperature for r in got.collect()} == {"a": 9.99, "b": 0.55}
