@@ -9,6 +9,7 @@ joined and cut to whole sequences, and the last rest to powers of two, which nee
 
 from __future__ import annotations
 
+import os
 from array import array
 from collections.abc import Callable, Iterator
 
@@ -41,6 +42,8 @@ class WordTokenizer:
     def of(cls, file: str) -> "WordTokenizer":
         """The worker's tokenizer for a file, kept between tasks."""
         if file not in cls.by_file:
+            # A task has one core; more threads would only wait for each other.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
             cls.by_file[file] = cls(file)
         return cls.by_file[file]
 
