@@ -14,7 +14,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 import pyarrow as pa
@@ -141,26 +141,30 @@ class Members:
         return self.content[:5] == b"WARC/"[: len(self.content)]
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(payloads: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def rows(found: Members) -> pa.RecordBatch:
-        empty = dict.fromkeys(("page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload", "file", "split", "number", "piece"))
-        out = [empty | r for r in found.records] + [empty | dict(zip(("file", "split", "number", "piece"), x)) for x in found.loose]
+        empty = dict.fromkeys(SCHEMA.names)
+        unwanted = {} if payloads else {"payload": None}
+        out = [empty | r | unwanted for r in found.records] + [empty | dict(zip(("file", "split", "number", "piece"), x)) for x in found.loose]
         found.records, found.loose = [], []
         return pa.RecordBatch.from_pylist(out, SCHEMA)
 
-    found, source = Members(), None
-    for batch in batches:
-        for at in range(0, batch.num_rows, 500):
-            for file, split, number, value in zip(*(c.to_pylist() for c in batch.slice(at, 500).columns)):
-                if source != (file, split):
-                    found.end()
-                    source = file, split
-                    if split == 0:
-                        continue  # what stands before a file's first magic number
-                found.add(file, split, number, MAGIC + value)
-            yield rows(found)
-    found.end()
-    yield rows(found)
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, source = Members(), None
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                for file, split, number, value in zip(*(c.to_pylist() for c in batch.slice(at, 500).columns)):
+                    if source != (file, split):
+                        found.end()
+                        source = file, split
+                        if split == 0:
+                            continue  # what stands before a file's first magic number
+                    found.add(file, split, number, MAGIC + value)
+                yield rows(found)
+        found.end()
+        yield rows(found)
+
+    return scan
 
 
 SCHEMA = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary()), ("file", pa.string()), ("split", pa.int64()), ("number", pa.int64()), ("piece", pa.binary())])
@@ -184,8 +188,7 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
     """
     lines = spark.read.option("lineSep", MAGIC.decode("latin-1")).option("encoding", "ISO-8859-1").text(path)
     pieces = lines.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("number"), F.col("value").cast("binary").alias("value"))
-    scanned = pieces.mapInArrow(_scan, f"{FIELDS}, {PLACE}")
-    scanned = stored(scanned if payloads else scanned.withColumn("payload", F.lit(None).cast("binary")), "archive")
+    scanned = stored(pieces.mapInArrow(_scan(payloads), f"{FIELDS}, {PLACE}"), "archive")
     names = SCHEMA.names[: 7 if payloads else 6]
     joined = scanned.where("piece is not null").select("file", "split", "number", "piece").groupBy("file").applyInPandas(_join_loose, FIELDS)
     return scanned.where("piece is null").select(*names).unionByName(joined.select(*names))
