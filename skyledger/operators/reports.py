@@ -93,13 +93,10 @@ def monthly_city_summary(daily: DataFrame) -> DataFrame:
 
 def hottest_city_per_day(daily: DataFrame) -> DataFrame:
     """Per day, the cities whose maximum temperature equals the day's highest; ties all kept."""
-    latest = latest_daily_rows(daily).where(F.col("max_temperature").isNotNull())
-    w = Window.partitionBy("day")
-    return (
-        latest.withColumn("_top", F.max("max_temperature").over(w))
-        .where(F.col("max_temperature") == F.col("_top"))
-        .select("day", "city", "max_temperature")
-    )
+    latest = latest_daily_rows(daily).where(F.col("max_temperature").isNotNull()).select("day", "city", "max_temperature")
+    # A grouped maximum joined back: no task has to hold all stations of a day.
+    top = latest.groupBy(F.col("day").alias("_day")).agg(F.max("max_temperature").alias("_top"))
+    return latest.join(top, F.col("day").eqNullSafe(F.col("_day")) & (F.col("max_temperature") == F.col("_top")), "left_semi")
 
 
 def top_wettest_days(daily: DataFrame, k: int = 10) -> DataFrame:

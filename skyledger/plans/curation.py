@@ -50,7 +50,8 @@ def merge_current_observations(lake: Lake, run_ts: dt.datetime) -> DataFrame:
     """Merge raw batches not merged yet into the current-state table; returns the whole state table.
 
     A batch is merged once: the run records the batch stamps it merges, and the
-    next run selects only stamps absent from every earlier record.
+    next run selects only stamps absent from every earlier record.  The merged state is
+    stored before the table changes, so a restarted run counts no version twice.
     """
 
     def select() -> DataFrame:
@@ -60,7 +61,7 @@ def merge_current_observations(lake: Lake, run_ts: dt.datetime) -> DataFrame:
             stamps = stamps.join(merged.select("ingested_at", "batch_day"), ["ingested_at", "batch_day"], "left_anti")
         return stamps
 
-    def apply(batches: DataFrame) -> None:
+    def merged_state(batches: DataFrame) -> DataFrame:
         new = (
             lake.read("weather_raw")
             .join(batches, ["ingested_at", "batch_day"], "left_semi")
@@ -73,15 +74,17 @@ def merge_current_observations(lake: Lake, run_ts: dt.datetime) -> DataFrame:
         old = lake.read("current_observations").join(touched, "obs_day", "left_semi")
         both = old.select(*new.columns).unionByName(new)
         both = both.withColumn("_order", W.newest_first_order("ingested_at", "batch_day", *config.VARIABLES))
-        state = both.groupBy("city", "date", "obs_day").agg(
+        return both.groupBy("city", "date", "obs_day").agg(
             F.max("ingested_at").alias("ingested_at"),
             F.max_by("batch_day", "_order").alias("batch_day"),
             *[F.max_by(v, "_order").alias(v) for v in config.VARIABLES],
             F.sum("versions").alias("versions"),
         ).select(*schemas.column_names(schemas.CURRENT_OBSERVATIONS))
-        lake.replace_partitions("current_observations", stable(state))
 
-    run_recorded(lake, "current", run_label(run_ts), select, apply)
+    def apply(state: DataFrame) -> None:
+        lake.replace_partitions("current_observations", state)
+
+    run_recorded(lake, "current", run_label(run_ts), select, apply, merged_state)
     return lake.read("current_observations").drop("obs_day")
 
 

@@ -37,36 +37,30 @@ def _ingest_selection(lake: Lake, day: dt.date | None) -> DataFrame:
     payloads = lake.read("payloads")
     if day is not None:
         payloads = payloads.where(F.col("batch_day") == F.lit(day))
-    valid = P.valid_payloads(payloads, lake.read("locations"))
     held = lake.read("weather_raw").select("batch_day").distinct()
-    return valid.select("batch_day").distinct().join(held, "batch_day", "left_anti")
+    return payloads.select("batch_day").distinct().join(held, "batch_day", "left_anti")
 
 
-def _ingest_rows(lake: Lake, days: DataFrame) -> DataFrame:
-    payloads = lake.read("payloads").join(days, "batch_day", "left_semi")
-    locations = lake.read("locations")
-    return P.as_raw_rows(P.explode_payloads(P.valid_payloads(payloads, locations), locations))
-
-
-def run_recorded(lake: Lake, job: str, label: str, select, apply) -> DataFrame:
+def run_recorded(lake: Lake, job: str, label: str, select, apply, stage=None) -> DataFrame:
     """Finish any interrupted run of ``job``, then select, record and apply new work.
 
     ``select()`` returns the selection DataFrame; ``apply(selection)`` does the
-    writes.  Returns the union of all selections applied by this call.
+    writes.  A job whose rows depend on the table it changes gives ``stage(selection)``:
+    its rows are stored before anything is written, and ``apply`` gets those instead.
+    Returns the union of all selections applied by this call.
     """
     applied = []
-    for old in lake.open_intents(job):
-        selection = lake.intent(job, old)
+
+    def finish(run: str, selection: DataFrame) -> None:
+        # Nothing selected means nothing to write: the layers are left untouched.
         if not selection.isEmpty():
-            apply(selection)
-        lake.mark_done(job, old)
+            apply(lake.staged(job, run, lambda: stage(selection)) if stage else selection)
+        lake.mark_done(job, run)
         applied.append(selection)
-    selection = lake.record_intent(job, label, select())
-    # Nothing selected means nothing to write: the layers are left untouched.
-    if not selection.isEmpty():
-        apply(selection)
-    lake.mark_done(job, label)
-    applied.append(selection)
+
+    for old in lake.open_intents(job):
+        finish(old, lake.intent(job, old))
+    finish(label, lake.record_intent(job, label, select()))
     out = applied[0]
     for extra in applied[1:]:
         out = out.unionByName(extra)
@@ -76,12 +70,16 @@ def run_recorded(lake: Lake, job: str, label: str, select, apply) -> DataFrame:
 def ingest_payloads(lake: Lake, run_ts: dt.datetime, day: dt.date | None = None) -> DataFrame:
     """Append raw rows from valid landed payloads for batch days the raw layer lacks.
 
-    Invalid payloads are left out whole (see ``payload_rejects``).  Returns the
-    rows appended by this call (including any interrupted run it completes).
+    Invalid payloads are left out whole and listed, with the reason, in the table
+    ``payload_rejects``.  Returns the rows appended by this call (including any
+    interrupted run it completes).
     """
 
     def apply(days: DataFrame) -> None:
-        lake.replace_partitions("weather_raw", _ingest_rows(lake, days))
+        payloads, locations = lake.rows_of("payloads", days, "batch_day"), lake.read("locations")
+        lake.replace_partitions("payload_rejects", P.payload_rejects(payloads, locations))
+        valid = P.valid_payloads(payloads, locations)
+        lake.replace_partitions("weather_raw", P.as_raw_rows(P.explode_payloads(valid, locations)))
 
     label = run_label(run_ts, str(day) if day else "all")
     days = run_recorded(lake, "ingest", label, lambda: _ingest_selection(lake, day), apply)

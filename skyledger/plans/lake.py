@@ -12,6 +12,7 @@ redoing a partition that was already swapped in gives the same result.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,6 +135,14 @@ class Lake:
         selection.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def staged(self, job: str, label: str, rows: Callable[[], DataFrame]) -> DataFrame:
+        """What a run writes, computed once: a restarted run finds the rows of its first attempt."""
+        path = f"{self._run_dir(job, label)}/rows.parquet"
+        fs, marker = self._fs(f"{path}/_SUCCESS")
+        if not fs.exists(marker):
+            rows().write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def mark_done(self, job: str, label: str) -> None:
         """Create the run's empty done marker (one file, no Spark job)."""
         fs, jpath = self._fs(f"{self._run_dir(job, label)}/_DONE")

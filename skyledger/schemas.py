@@ -118,6 +118,11 @@ BACKFILL_REQUESTS = T.StructType(
     ]
 )
 
+PAYLOAD_REJECTS = T.StructType(
+    [PAYLOADS["payload_id"], PAYLOADS["location_id"], PAYLOADS["batch_day"]]
+    + [T.StructField("reason", T.StringType()), T.StructField("expected_steps", T.LongType())]
+)
+
 WEATHER_QUARANTINE = T.StructType(list(WEATHER_RAW.fields) + [T.StructField("reason", T.StringType())])
 
 CURRENT_OBSERVATIONS = T.StructType(
@@ -139,6 +144,7 @@ TABLES = {
     "weather_daily": WEATHER_DAILY,
     "run_audit": RUN_AUDIT,
     "backfill_requests": BACKFILL_REQUESTS,
+    "payload_rejects": PAYLOAD_REJECTS,
     "weather_accepted": WEATHER_RAW,
     "weather_quarantine": WEATHER_QUARANTINE,
     "current_observations": CURRENT_OBSERVATIONS,
@@ -157,6 +163,7 @@ PARTITIONS = {
     "weather_daily": ["day"],
     "run_audit": ["batch_day"],
     "backfill_requests": [],
+    "payload_rejects": ["batch_day"],
     "weather_accepted": ["batch_day"],
     "weather_quarantine": ["batch_day"],
     "current_observations": ["obs_day"],
