@@ -3,8 +3,8 @@
 Each document's set of word shingles gets several MinHash signatures, one per tree.  A tree is the
 sorted order of its signatures: documents with the longest common prefixes stand next to each other.
 Documents that share a prefix are candidates; where a region of the order is crowded, the prefix is
-made longer until few enough share it.  Candidates whose sketches agree are confirmed on their full
-sets.  Documents with equal sets count as one until the end, so large groups of copies cost nothing.
+made longer until few enough share it; what that leaves apart is compared block by block.  Candidates
+whose sketches agree are confirmed on their full sets.  Documents with equal sets count as one until the end, so large groups of copies cost nothing.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from skyledger.llm.components import connected_components, stored
 #: Trees of the forest, and MinHash values in each tree's signature.
 TREES, DEPTH = 8, 8
 HASHES = np.random.default_rng(5).integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-#: Regions with more documents than this are told apart by longer prefixes.
+#: Regions with more documents than this are told apart by longer prefixes, and then compared in blocks of about this size.
 CROWDED = 2048
 #: Candidates agree in this share of their sketches at least; the rest is checked on full sets.
 SKETCH_SHARE = 0.55
@@ -178,6 +178,92 @@ def links_between_groups(rows: pa.RecordBatch, similarity: Similarity) -> pa.Rec
     return pa.record_batch([pa.array([max(x) for x in links], pa.int64()), pa.array([min(x) for x in links], pa.int64())], names=["high", "low"])
 
 
+def _pairs_of_blocks(rows: pa.Table, similarity: Similarity) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of two blocks and different groups whose sketches agree, a few rows at a time."""
+    block, size, group = (rows.column(c).to_numpy() for c in ("block", "n_shingles", "group"))
+    sketch = _matrix(rows.column("sketch").combine_chunks(), len(HASHES))
+    left, right = np.flatnonzero(block == rows.column("low")[0].as_py()), np.flatnonzero(block == rows.column("high")[0].as_py())
+    columns = np.ascontiguousarray(sketch[right].T)
+    for first in range(0, len(left), 64):
+        some = left[first : first + 64]
+        same = np.zeros((len(some), len(right)), np.uint8)
+        for own, others in zip(sketch[some].T, columns):
+            same += own[:, None] == others
+        i, j = np.nonzero(same >= SKETCH_SHARE * len(HASHES))
+        i, j = some[i], right[j]
+        near = (group[i] != group[j]) & (100 * np.minimum(size[i], size[j]) >= similarity.percent * np.maximum(size[i], size[j]))
+        yield i[near], j[near]
+
+
+def _apart_in_blocks(similarity: Similarity) -> Callable[[pa.Table], pa.Table]:
+    def look(rows: pa.Table) -> pa.Table:
+        apart = np.zeros(rows.num_rows, bool)
+        for i, j in _pairs_of_blocks(rows, similarity):
+            apart[i] = apart[j] = True
+        return pa.table({"doc_id": rows.column("doc_id").to_numpy()[apart]})
+
+    return look
+
+
+def _links_in_blocks(similarity: Similarity) -> Callable[[pa.Table], pa.Table]:
+    """Compare the full sets of all candidates whose groups are not yet one."""
+
+    def look(rows: pa.Table) -> pa.Table:
+        ids = rows.column("doc_id").to_numpy()
+        groups, group = np.unique(rows.column("group").to_numpy(), return_inverse=True)
+        data, offsets = ts.text_bytes(rows.column("shingles").combine_chunks())
+        sets, begin = np.frombuffer(data.tobytes(), np.uint64), (offsets - offsets[0]) // 8
+        size, joined, links = np.diff(begin), np.arange(len(groups)), []
+        for i, j in _pairs_of_blocks(rows, similarity):
+            bounds = np.r_[np.flatnonzero(np.r_[True, i[1:] != i[:-1]][: len(i)]), len(i)]
+            for first, last in zip(bounds[:-1], bounds[1:]):
+                one, others = i[first], j[first:last]
+                others = others[joined[group[others]] != joined[group[one]]]
+                own = sets[begin[one] : begin[one + 1]]
+                for at in range(0, len(others), 256):
+                    some = others[at : at + 256]
+                    theirs = sets[ts.ragged(begin[some], size[some])]
+                    place = np.minimum(np.searchsorted(own, theirs), len(own) - 1)
+                    common = np.add.reduceat(own[place] == theirs, np.r_[0, np.cumsum(size[some])[:-1]], dtype=np.int64)
+                    for other in some[100 * common >= similarity.percent * (len(own) + size[some] - common)]:
+                        a, b = joined[group[one]], joined[group[other]]
+                        if a != b:
+                            joined[joined == max(a, b)] = min(a, b)
+                            links.append((max(ids[one], ids[other]), min(ids[one], ids[other])))
+        return pa.table({"high": pa.array([x[0] for x in links], pa.int64()), "low": pa.array([x[1] for x in links], pa.int64())})
+
+    return look
+
+
+def crowded_regions(rows: DataFrame) -> DataFrame:
+    """Regions of one first value with over ``CROWDED`` documents in several groups, and the largest group of each."""
+    sizes = rows.groupBy("tree", "head", "group").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("tree", "head").agg(F.sum("n").alias("n_all"), F.max(F.struct("n", "group")).alias("largest"))
+    return largest.where(f"n_all > {CROWDED} and n_all > largest.n").select("tree", "head", "n_all", F.col("largest.n").alias("n_main"), F.col("largest.group").alias("main"))
+
+
+def in_blocks(rows: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Deal crowded regions to pairs of blocks, so that any two documents of different groups meet.
+
+    The largest group of a region has blocks of its own, which do not meet each other.
+    """
+    outside = F.col("group") != F.col("main")
+    n_outside, n_main = F.ceil((F.col("n_all") - F.col("n_main")) / CROWDED), F.ceil(F.col("n_main") / CROWDED)
+    salt = F.xxhash64("doc_id")
+    block = F.when(outside, F.pmod(salt, n_outside)).otherwise(n_outside + F.pmod(salt, n_main)).cast("long")
+    others = F.explode(F.sequence(F.lit(0).cast("long"), F.when(outside, n_outside + n_main).otherwise(n_outside).cast("long") - 1))
+    dealt = rows.join(crowds, ["tree", "head"]).withColumn("block", block).withColumn("other", others)
+    return dealt.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).groupBy("tree", "head", "low", "high")
+
+
+def hub_pairs(rows: DataFrame, crowds: DataFrame, links: DataFrame) -> DataFrame:
+    """Pair the documents outside the largest group of a crowded region with its most linked one."""
+    degrees = links.select(F.explode(F.array("high", "low")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("degree"))
+    hubs = rows.join(crowds, ["tree", "head"]).where("group = main").join(degrees, "doc_id").groupBy("tree", "head").agg(F.max(F.struct("degree", "doc_id"))["doc_id"].alias("hub"))
+    outside = rows.join(crowds, ["tree", "head"]).where("group != main").join(hubs, ["tree", "head"])
+    return outside.select(F.greatest("doc_id", "hub").alias("high"), F.least("doc_id", "hub").alias("low")).distinct()
+
+
 def _by_region(look: Callable[[pa.RecordBatch, Similarity], pa.RecordBatch], similarity: Similarity) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Hand whole regions of the sorted trees to ``look``, as many as make ``ROWS_TOGETHER`` rows."""
 
@@ -269,7 +355,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     Copies of one text may be more like it than like each other.  So each document is first checked
     against the most central candidate of its region, which joins most groups.  Then the documents
     that still have candidates in other groups bring their full sets to their regions, and all such
-    pairs are checked there.
+    pairs are checked there.  In a crowded region, documents outside the largest group are first
+    checked against its most linked document; those still outside are compared with the whole region.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     columns = "doc_id long, n_shingles long, code long, code_2 long, orders binary, sketch binary"
@@ -289,13 +376,25 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     central = central.groupBy("doc_id").agg(F.max(F.struct("score", (-F.col("partner")).alias("partner"))).alias("best")).select("doc_id", (-F.col("best.partner")).alias("partner"))
     pairs = stored(central.select(F.greatest("doc_id", "partner").alias("high"), F.least("doc_id", "partner").alias("low")).distinct(), "pairs")
     links = stored(confirmed_links(docs, pairs, similarity), "confirmed")
+
+    def with_groups(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rows = forest.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "doc_id")).withColumn("head", F.substring("order", 1, 4))
+        return rows, stored(crowded_regions(rows), "crowded")
+
     groups = connected_components(links)
-    grouped = forest.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "doc_id"))
-    apart = stored(in_regions(grouped, documents_apart, "doc_id long").distinct(), "apart")
+    grouped, crowds = with_groups(groups)
+    if not crowds.isEmpty():
+        links = stored(links.union(confirmed_links(docs, stored(hub_pairs(grouped, crowds, links), "hub-pairs"), similarity)), "confirmed")
+        groups = connected_components(links)
+        grouped, crowds = with_groups(groups)
+    in_crowds = in_blocks(grouped, crowds).applyInArrow(_apart_in_blocks(similarity), "doc_id long")
+    apart = stored(in_regions(grouped, documents_apart, "doc_id long").union(in_crowds).distinct(), "apart")
     if not apart.isEmpty():
         sets = docs.join(apart, "doc_id").mapInArrow(_sets(similarity.words), "of_doc long, shingles binary")
-        more = in_regions(grouped.join(sets, F.col("doc_id") == F.col("of_doc")), links_between_groups, "high long, low long", "shingles")
-        groups = connected_components(links.union(more))
+        grouped = grouped.join(sets, F.col("doc_id") == F.col("of_doc"))
+        more = in_regions(grouped, links_between_groups, "high long, low long", "shingles")
+        in_crowds = in_blocks(grouped, crowds).applyInArrow(_links_in_blocks(similarity), "high long, low long")
+        groups = connected_components(links.union(more).union(in_crowds))
     first = first.join(groups, F.col("same_as") == F.col("node"), "left").select(*same_set, F.coalesce("component", "same_as").alias("component_id"))
     # Rows that share an id share its component.
     named = signed.select("doc_id", *same_set).join(first, same_set, "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))

@@ -3,7 +3,7 @@
 import random
 import re
 
-from skyledger.llm.near_dedup import near_duplicates, without_near_duplicates
+from skyledger.llm.near_dedup import CROWDED, near_duplicates, without_near_duplicates
 
 
 def shingles(text):
@@ -61,3 +61,22 @@ def test_odd_tables(spark, scratch):
     assert near_duplicates(docs).count() == 4
     assert sorted(str(r.doc_id) for r in without_near_duplicates(docs).collect()) == ["1", "2", "None"]
     assert near_duplicates(docs.where("false")).count() == 0
+
+
+def test_family_larger_than_a_region(spark, scratch):
+    """All copies of one text belong to its group, also where they are too many to share a region."""
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(5000)]
+    base = [rng.choice(words) for _ in range(300)]
+    texts = [" ".join(base)]
+    while len(texts) < 2 * CROWDED:
+        copy = list(base)
+        for at in rng.sample(range(300), rng.randint(5, 8)):
+            copy[at] = rng.choice(words)
+        texts.append(" ".join(copy))
+    own = shingles(texts[0])
+    copies = {i for i, t in enumerate(texts) if 100 * len(own & (other := shingles(t))) >= 75 * len(own | other)}
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4).write.parquet(f"{scratch}/docs")
+    got = {r.doc_id: r.component_id for r in near_duplicates(spark.read.parquet(f"{scratch}/docs")).collect()}
+    assert len(copies) > 1.5 * CROWDED
+    assert [i for i in copies if got[i] != 0] == []
