@@ -7,6 +7,9 @@ shards are united.  Then every vector is searched in its home shard: a greedy wa
 and the vector's own links give the starts, and the search spreads through all vectors within range.
 Every pair is verified in double precision.  An audit compares a bounded sample of vectors with all
 others; if links are missing, the shards are made to overlap more.
+
+Equal vectors of a label are searched as one.  A dense group of near copies cannot be split by centres,
+so shards that are still large are cut into blocks, and every two blocks are compared in full.
 """
 
 from __future__ import annotations
@@ -31,7 +34,8 @@ class GraphSearch:
 
     ``near`` and ``far`` candidates are considered for a vector's links and ``degree`` kept; a
     link goes if another leads there ``stretch`` times closer.  ``overlap`` is how much further
-    than the nearest centre another may be, in cosine.  The audit takes ``audited`` vectors.
+    than the nearest centre another may be, in cosine.  The audit takes ``audited`` vectors.  Shards of
+    more than ``largest`` vectors are compared in blocks of about half as many.
     """
 
     cosine: float = 0.98
@@ -42,6 +46,7 @@ class GraphSearch:
     degree: int = 16
     stretch: float = 1.2
     overlap: float = 0.1
+    largest: int = 4096
     audited: int = 200
     min_recall: float = 0.98
 
@@ -189,11 +194,12 @@ def _searched(search: GraphSearch) -> Callable[[pd.DataFrame], pd.DataFrame]:
         graph = Graph(shard["row"].to_numpy(), x, shard["links"])
         medoid = int((x @ x.mean(axis=0)).argmax())
         home = np.flatnonzero(shard["home"].to_numpy())
+        copies = shard["copies"].to_numpy()
         count, a, b = np.zeros(len(ids), np.int64), [ids], [ids]
         for first in range(0, len(home), BLOCK):
             targets = home[first : first + BLOCK]
             who, at = graph.in_range(targets, medoid, search.cosine)
-            count[targets] = np.bincount(who, minlength=len(targets))
+            count[targets] = np.bincount(who, copies[at], len(targets))
             nodes, label = lowest_labels(np.r_[ids[targets[who]], ids[:1]], np.r_[ids[at], ids[:1]])
             a.append(nodes)
             b.append(label)
@@ -205,8 +211,54 @@ def _searched(search: GraphSearch) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return find
 
 
+def lowest_across(near: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest id that each row and each column of a link matrix is connected with."""
+    low, high = left.copy(), right.copy()
+    rows_left, columns_left = near.any(axis=1), near.any(axis=0)
+    for start in range(len(left)):
+        if not rows_left[start]:
+            continue
+        rows, reached, rows_in, columns_in = np.array([start]), np.zeros(0, int), [], []
+        while len(rows):
+            rows_left[rows] = False
+            rows_in.append(rows)
+            reached = np.flatnonzero(near[rows].any(axis=0) & columns_left)
+            columns_left[reached] = False
+            columns_in.append(reached)
+            rows = np.flatnonzero(near[:, reached].any(axis=1) & rows_left)
+        rows, reached = np.concatenate(rows_in), np.concatenate(columns_in)
+        low[rows] = high[reached] = min(left[rows].min(), right[reached].min())
+    return low, high
+
+
+def _compared(search: GraphSearch) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def compare(part: pd.DataFrame) -> pd.DataFrame:
+        low, high = part["low"].iat[0], part["high"].iat[0]
+        left, right = part[part["block"] == low], part[part["block"] == high]
+        if not len(left) or not len(right):
+            return part.assign(n_links=part["home"].map({True: 0}).astype("Int64"), label_id=part["vec_id"])[["row", "n_links", "vec_id", "label_id"]]
+        near = unit_rows(left["embedding"]) @ unit_rows(right["embedding"]).T >= search.cosine
+        if low == high:
+            near &= left["row"].to_numpy()[:, None] != right["row"].to_numpy()
+        labels = lowest_across(near, left["vec_id"].to_numpy(), right["vec_id"].to_numpy())
+        counts = near @ right["copies"].to_numpy(), left["copies"].to_numpy() @ near
+        sides = [pd.DataFrame({"row": side["row"], "n_links": pd.Series(n, side.index).where(side["home"]).astype("Int64"), "vec_id": side["vec_id"], "label_id": label}) for side, n, label in zip((left, right), counts, labels)]
+        return sides[0] if low == high else pd.concat(sides)
+
+    return compare
+
+
+def compared_in_blocks(dealt: DataFrame, large: DataFrame, search: GraphSearch) -> DataFrame:
+    """Compare all vectors of each large shard, two blocks at a time."""
+    shard = ["label", "size", "shard"]
+    blocks = F.ceil(F.col("n") / (search.largest / 2))
+    rows = dealt.join(large, shard).withColumn("block", F.pmod(F.xxhash64("row"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    rows = rows.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+    return rows.groupBy(*shard, "low", "high").applyInPandas(_compared(search), "row long, n_links long, vec_id long, label_id long")
+
+
 def exact_link_counts(vectors: DataFrame, sample: pd.DataFrame, cosine: float) -> dict[int, int]:
-    """Links of a bounded sample of vectors, from a comparison with all vectors."""
+    """Links of a bounded sample of vectors to different ones, from a comparison with all vectors."""
     queries = {key: (rows["row"].to_numpy(), unit_rows(rows["embedding"])) for key, rows in sample.groupby(["label", "size"])}
 
     def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -215,7 +267,7 @@ def exact_link_counts(vectors: DataFrame, sample: pd.DataFrame, cosine: float) -
                 if key in queries:
                     near = queries[key][1] @ unit_rows(rows["embedding"]).T >= cosine
                     near &= queries[key][0][:, None] != rows["row"].to_numpy()
-                    yield pd.DataFrame({"row": queries[key][0], "n": near.sum(axis=1)})
+                    yield pd.DataFrame({"row": queries[key][0], "n": near @ rows["copies"].to_numpy()})
 
     return {r.row: r.n for r in vectors.mapInPandas(compare, "row long, n long").groupBy("row").agg(F.sum("n").alias("n")).collect()}
 
@@ -231,7 +283,11 @@ def near_duplicate_vectors(vectors: DataFrame, search: GraphSearch = GraphSearch
     """
     rows = vectors.select(F.monotonically_increasing_id().alias("row"), F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("long").alias("label"), F.col("embedding").cast("array<double>").alias("embedding"))
     fields = "row long, vec_id long, label long, size int, embedding array<double>"
-    fine = stored(rows.mapInPandas(_usable_rows, fields), "vectors")
+    every = stored(rows.mapInPandas(_usable_rows, fields).withColumns({"code": F.xxhash64("embedding"), "code_2": F.xxhash64(F.lit(1), "embedding")}), "vectors")
+    same = ["label", "size", "code", "code_2"]
+    equal = stored(every.groupBy(*same).agg(F.min("row").alias("row"), F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct-vectors")
+    fields += ", copies long"
+    fine = stored(every.select("row", "embedding").join(equal, "row").select("row", "vec_id", "label", "size", "embedding", "copies"), "single-vectors")
     centres = cluster_centres(fine, search)
     sample = fine.orderBy(F.xxhash64("row")).limit(search.audited).toPandas()
     exact = exact_link_counts(fine, sample, search.cosine)
@@ -239,16 +295,21 @@ def near_duplicate_vectors(vectors: DataFrame, search: GraphSearch = GraphSearch
     while True:
         dealt = stored(fine.mapInPandas(_dealt(centres, overlap), f"{fields}, shard int, home boolean"), "shards")
         shard = ["label", "size", "shard"]
-        lists = dealt.select(*shard, "row", "embedding").groupBy(*shard).applyInPandas(_built(search), "row long, links array<long>")
+        large = stored(dealt.groupBy(*shard).agg(F.count("*").alias("n")).where(F.col("n") > search.largest), "large-shards")
+        small = dealt.join(large, shard, "left_anti")
+        lists = small.select(*shard, "row", "embedding").groupBy(*shard).applyInPandas(_built(search), "row long, links array<long>")
         united = lists.groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list("links"))).alias("links"))
-        found = dealt.join(united, "row").groupBy(*shard).applyInPandas(_searched(search), "row long, n_links long, vec_id long, label_id long")
-        found = stored(found, "vector-links")
-        counts = found.where("n_links is not null").select(F.col("row").alias("of_row"), "n_links")
+        found = small.join(united, "row").groupBy(*shard).applyInPandas(_searched(search), "row long, n_links long, vec_id long, label_id long")
+        found = stored(found.union(compared_in_blocks(dealt, large, search)), "vector-links")
+        counts = found.where("n_links is not null").groupBy(F.col("row").alias("of_row")).agg(F.sum("n_links").alias("n_links"))
         audited = {r.of_row: r.n_links for r in counts.where(F.col("of_row").isin([int(r) for r in sample["row"]])).collect()} if len(sample) else {}
         if sum(min(audited[r], n) for r, n in exact.items()) >= search.min_recall * sum(exact.values()) or overlap > 2:
             break
         overlap *= 2
-    groups = connected_components(found.where("vec_id != label_id").select("vec_id", "label_id"))
-    out = rows.select("row", "vec_id").join(counts, F.col("row") == F.col("of_row"), "left").join(groups, F.col("vec_id") == F.col("node"), "left")
+    counts = equal.join(counts, F.col("row") == F.col("of_row")).select(*same, F.col("vec_id").alias("low_id"), (F.col("n_links") + F.col("copies") - 1).alias("n_links"))
+    counts = stored(every.select(F.col("row").alias("of_row"), "vec_id", *same).join(counts, same).select("of_row", "vec_id", "low_id", "n_links"), "link-counts")
+    copied = counts.where("vec_id != low_id").select("vec_id", "low_id")
+    groups = connected_components(found.where("vec_id != label_id").select("vec_id", "label_id").union(copied))
+    out = rows.select("row", "vec_id").join(counts.drop("vec_id"), F.col("row") == F.col("of_row"), "left").join(groups, F.col("vec_id") == F.col("node"), "left")
     component = F.coalesce("component", "vec_id")
     return out.select("vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"))

@@ -33,6 +33,17 @@ def test_vectors(spark, scratch):
     assert near_duplicate_vectors(spark.read.parquet(f"{scratch}/v").where("false")).count() == 0
 
 
+def test_large_groups_of_copies(spark, scratch):
+    """Neither equal nor nearly equal vectors of one group have to fit into one task."""
+    rng = np.random.default_rng(4)
+    one, other = rng.normal(size=(2, 16))
+    near = other + rng.normal(size=(5000, 16)) * 0.01
+    rows = [(i, one.tolist(), 0) for i in range(60_000)] + [(i, x.tolist(), 0) for i, x in enumerate(near, 60_000)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").write.parquet(f"{scratch}/v")
+    got = near_duplicate_vectors(spark.read.parquet(f"{scratch}/v")).groupBy("component_id", "n_links").count().collect()
+    assert sorted(map(tuple, got)) == [(0, 59_999, 60_000), (60_000, 4999, 5000)]
+
+
 def test_licenses(spark):
     texts = {
         0: "x Released under the MIT License. y",
