@@ -71,6 +71,24 @@ def local_midnight(day) -> Column:
     return day_start(day, config.REPORT_OFFSET_HOURS)
 
 
+def on_report_days(ts, days: set[dt.date]) -> Column:
+    """Does an instant fall on one of the listed reporting days?
+
+    Stated as ranges of the instant, one for each run of consecutive days, which Parquet's
+    statistics can serve.
+    """
+    start = lambda day: ts_literal(
+        dt.datetime.combine(day, dt.time(), dt.timezone.utc) - dt.timedelta(hours=config.REPORT_OFFSET_HOURS)
+    )
+    day, hit = dt.timedelta(days=1), F.lit(False)
+    for first in sorted(d for d in days if d - day not in days):
+        after = first + day
+        while after in days:
+            after += day
+        hit = hit | ((col_of(ts) >= start(first)) & (col_of(ts) < start(after)))
+    return hit
+
+
 def month_start(day) -> Column:
     return F.trunc(col_of(day), "month")
 

@@ -116,16 +116,14 @@ def statements(run_ts: dt.datetime = DEFAULT_RUN_TS) -> dict[str, str]:
     )
     out["gold_refresh"] = load(
         PLANS, "gold_refresh", pending=pending,
-        rollup=load(OPS, "daily_rollup", run_ts=run_ts,
-                    cleaned=f"(SELECT * FROM weather_cleaned WHERE day IN ({pending}))"),
+        rollup=out["daily_rollup"],
     )
     out["quality_audit"] = load(PLANS, "quality_audit", run_ts=run_ts, report=report)
     upsert_days = ("SELECT CAST(max(day) - d AS DATE) FROM weather_daily, "
                    "(SELECT unnest([0, 1, 2, -1]) AS d) GROUP BY d")
     out["gold_upsert_days"] = load(
         PLANS, "gold_upsert_days", days=upsert_days,
-        rollup=load(OPS, "daily_rollup", run_ts=run_ts,
-                    cleaned=f"(SELECT * FROM weather_cleaned WHERE day IN ({upsert_days}))"),
+        rollup=out["daily_rollup"],
     )
     run_day = "(SELECT max(batch_day) FROM payloads)"
     daily_run = load(
@@ -133,7 +131,7 @@ def statements(run_ts: dt.datetime = DEFAULT_RUN_TS) -> dict[str, str]:
         ingest=out["ingest_payloads"],
         enrich=load(OPS, "silver_enrich", run_ts=run_ts,
                     raw="(SELECT * FROM raw_now WHERE ingested_at NOT IN (SELECT ingested_at FROM cleaned_old))"),
-        rollup=load(OPS, "daily_rollup", run_ts=run_ts, cleaned="picked"),
+        rollup=load(OPS, "daily_rollup", run_ts=run_ts, cleaned="cleaned_now"),
     ).replace("DATE ':day'", run_day)
     out["daily_run"] = daily_run
     chosen_rows = load(SRC, "payload_rows", status=load(SRC, "chosen_payloads", status=status))
@@ -146,7 +144,7 @@ def statements(run_ts: dt.datetime = DEFAULT_RUN_TS) -> dict[str, str]:
             PLANS, "backfill_land", window=window, request=request, keep_held=keep_held, chosen=chosen_rows,
             replace_cleaned=replace,
             enrich=load(OPS, "silver_enrich", run_ts=run_ts, raw="new_raw"),
-            rollup=load(OPS, "daily_rollup", run_ts=run_ts, cleaned="picked"),
+            rollup=load(OPS, "daily_rollup", run_ts=run_ts, cleaned="cleaned_now"),
         )
     rebuild_request = load(PLANS, "backfill_request", plan=plan, status=status, modes="'rebuild'",
                            need_payloads="false")

@@ -21,6 +21,5 @@ cleaned_old AS (
   WHERE NOT (:replace_cleaned AND batch_day IN (SELECT day FROM fetched))
 ),
 cleaned_now AS (SELECT * FROM cleaned_old UNION ALL SELECT * FROM (:enrich)),
-affected AS (SELECT day FROM fetched UNION SELECT CAST(day + 1 AS DATE) FROM fetched),
-picked AS (SELECT * FROM cleaned_now WHERE day IN (SELECT day FROM affected))
+affected AS (SELECT day FROM fetched UNION SELECT CAST(day + 1 AS DATE) FROM fetched)
 SELECT * FROM (:rollup) WHERE day IN (SELECT day FROM affected)

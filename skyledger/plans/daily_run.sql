@@ -25,6 +25,5 @@ pending AS (
   SELECT day FROM cleaned_now
   WHERE day IS NOT NULL AND day NOT IN (SELECT day FROM weather_daily WHERE day IS NOT NULL)
   GROUP BY day HAVING count(*) >= (SELECT 16 * count(*) FROM locations)
-),
-picked AS (SELECT * FROM cleaned_now WHERE day IN (SELECT day FROM pending))
+)
 SELECT * FROM (:rollup) WHERE day IN (SELECT day FROM pending)

@@ -139,8 +139,13 @@ def pending_days(lake: Lake, gate) -> DataFrame:
 
 
 def rollup_days(lake: Lake, days: DataFrame, loaded_at) -> DataFrame:
-    """Daily rows for the listed reporting days from all their cleaned rows (stored day prunes partitions)."""
-    return daily_rollup(lake.rows_of_days("weather_cleaned", "day", days), loaded_at=loaded_at)
+    """Daily rows of exactly the listed reporting days, from all cleaned rows whose ``date`` falls on them.
+
+    The stored ``day`` of a cleaned row is not relied on: it may be missing or differ from ``date``.
+    The list of days is bounded by the calendar, so it is brought to the driver.
+    """
+    listed = {r[0] for r in days.select("day").distinct().collect() if r[0] is not None}
+    return daily_rollup(lake.read("weather_cleaned").where(W.on_report_days("date", listed)), loaded_at=loaded_at)
 
 
 def gold_refresh(lake: Lake, run_ts: dt.datetime, gate=None) -> DataFrame:
@@ -200,6 +205,6 @@ def daily_run(lake: Lake, day: dt.date, run_ts: dt.datetime) -> DataFrame:
     """
     ingest_payloads(lake, run_ts, day)
     transform_batches(lake, run_ts)
-    gold_refresh(lake, run_ts)
+    added = gold_refresh(lake, run_ts)
     quality_audit(lake, run_ts)
-    return lake.read("weather_daily").where(F.col("loaded_at") == W.ts_literal(run_ts))
+    return added
