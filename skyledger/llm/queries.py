@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import license_scan, mixing, near_dedup, packing, quality, sharding, substring_dedup, suffix_dedup, vector_dedup, warc
+from skyledger.llm import exact_dedup, license_scan, mixing, near_dedup, packing, quality, sharding, substring_dedup, suffix_dedup, vector_dedup, warc
 from skyledger.session import checkpoint_root
 from skyledger.sources.tables import table_path
 
@@ -83,3 +83,10 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """The place of every piece of every tokenised document in training sequences."""
     packed = packing.pack_documents(documents(spark, root), tokenizer_file())
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents have equal texts, and which one of each group stays."""
+    hashed = documents(spark, root).withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    found = exact_dedup.find_copies(hashed, ["doc_id", "text_sha256"])
+    return found.select("doc.doc_id", "keep_id", "group_size", "kept", "doc.text_sha256")
