@@ -18,9 +18,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Sequence
+
+from skyledger.llm import textscan as ts
 
 #: Words whose ids a worker keeps, to tokenise frequent words once; about 200 bytes each.
-WORDS_KEPT = 600_000
+WORDS_KEPT = 1_000_000
 #: Pieces of at most this share of a sequence are never cut.
 SMALL_SHARE = 8
 #: A piece may stay whole if it wastes at most this share of its place.
@@ -37,6 +40,13 @@ class WordTokenizer:
 
     def __init__(self, file: str):
         self.tokenizer, self.known = Tokenizer.from_file(file), {}
+        # Where the normaliser treats each character on its own, new words are normalised together and
+        # a second tokenizer without it takes them, faster and once whatever their case.
+        self.plain, ascii_marks = None, "".join(map(chr, range(0x21, 0x7F)))
+        normalizer = self.tokenizer.normalizer
+        if normalizer and normalizer.normalize_str(ascii_marks) == ascii_marks.lower():
+            self.plain = Tokenizer.from_file(file)
+            self.plain.normalizer = Sequence([])
 
     @classmethod
     def of(cls, file: str) -> "WordTokenizer":
@@ -52,14 +62,27 @@ class WordTokenizer:
         split = [t.split() for t in texts]
         if len(self.known) > WORDS_KEPT:
             self.known = {}
-        new = list(set().union(*split).difference(self.known))
-        for i in range(0, len(new), 50_000):
-            part = new[i : i + 50_000]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update(zip(part, (array("I", x.ids).tobytes() for x in found)))
+        new = set().union(*split).difference(self.known)
+        if self.plain:
+            normal = {w: w.lower() for w in new if w.isascii()}
+            others = list(new.difference(normal))
+            found = self.tokenizer.normalizer.normalize_str(b" ".join(others).decode()).encode().split(b" ")
+            # White space beyond ASCII breaks words apart; then they are left to the whole tokenizer.
+            normal.update(zip(others, found) if len(found) == len(others) else ())
+            self._learn(self.plain, set(normal.values()).difference(self.known))
+            self.known.update((w, self.known[x]) for w, x in normal.items())
+            new.difference_update(normal)
+        self._learn(self.tokenizer, new)
         ids = self.known.__getitem__
         return [b"".join(map(ids, words)) for words in split]
 
+    def _learn(self, tokenizer: Tokenizer, words: set[bytes]) -> None:
+        words = list(words)
+        for i in range(0, len(words), 50_000):
+            part = words[i : i + 50_000]
+            found = tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+            self.known.update(zip(part, (array("I", x.ids).tobytes() for x in found)))
+
 
 def piece_lengths(length: int, capacity: int) -> list[int]:
     """Cut a document of ``length`` tokens into pieces that fit their harmonic class tightly."""
@@ -160,5 +183,6 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
     other columns are ignored.  Sequences of less than ``capacity`` tokens are to be padded to it,
     unless their length is a power of two.
     """
+    ts.bound_batches(docs.sparkSession)
     columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
     return columns.mapInArrow(_pack(tokenizer_file, capacity, end_id), "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
