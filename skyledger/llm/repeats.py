@@ -5,9 +5,9 @@ window is assigned to the smallest-hash ``gram`` inside it, its anchor.  Equal w
 anchors, so only anchors that occur twice or more matter, and everything that can be equal
 meets in one shard:
 
-1. every document lists its anchors, each with the run of windows that share it;
+1. every document lists its anchors;
 2. one shuffle by anchor keeps the anchors seen more than once;
-3. the documents cut out the fragment of text that each such run covers;
+3. the documents cut out the fragments of text whose windows have such an anchor;
 4. fragments are sorted by anchor, and each task feeds whole anchors, a bounded shard at a
    time, to an index that tells which windows are equal;
 5. the decisions go back to their documents as runs of windows.
@@ -73,6 +73,7 @@ def keyed_documents(docs: DataFrame, with_others: bool = False) -> DataFrame:
     The key counts rows as they are scanned, so ``docs`` must be a stored table or a
     deterministic projection of one.
     """
+    ts.bound_batches(docs.sparkSession)
     others = [F.struct(*(c for c in docs.columns if c not in (ID, TEXT))).alias(OTHERS)] if with_others else []
     return docs.select(F.monotonically_increasing_id().alias(ROW), F.col(ID).cast("long").alias(ID), F.col(TEXT), *others).repartition(ROW)
 
@@ -88,57 +89,71 @@ def unit_hashes(data: np.ndarray, offsets: np.ndarray, what: Windows) -> tuple[n
     return grams, np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)), offsets
 
 
+@dataclass
+class Runs:
+    """Runs of windows that share an anchor, for some texts.
+
+    ``row`` is the text, ``first`` the run's first window in it, ``count`` its windows and ``lead``
+    the units from the first window's start to the anchor.
+    """
+
+    anchor: np.ndarray
+    row: np.ndarray
+    first: np.ndarray
+    count: np.ndarray
+    lead: np.ndarray
+
+    def only(self, chosen: np.ndarray) -> "Runs":
+        return Runs(*(x[chosen] for x in (self.anchor, self.row, self.first, self.count, self.lead)))
+
+
+def anchored_runs(data: np.ndarray, offsets: np.ndarray, what: Windows) -> Runs:
+    """All windows of some texts as runs that share an anchor."""
+    grams, row, begins = unit_hashes(data, offsets, what)
+    at = ts.leftmost_minima(grams, what.size - what.gram + 1)
+    begin = np.arange(len(at))
+    whole = row[begin] == row[begin + what.size - 1] if len(at) else np.zeros(0, bool)
+    begin, at = begin[whole], at[whole]
+    new = np.flatnonzero(np.r_[True, (at[1:] != at[:-1]) | (begin[1:] != begin[:-1] + 1)][: len(at)])
+    own = row[begin[new]]
+    return Runs(grams[at[new]].view(np.int64), own, begin[new] - begins[own], np.diff(np.r_[new, len(at)]), at[new] - begin[new])
+
+
 def _anchor_rows(what: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(ROW).to_numpy()
             for first, _, data, offsets in ts.runs(batch.column(TEXT)):
-                grams, row, begins = unit_hashes(data, offsets, what)
-                at = ts.leftmost_minima(grams, what.size - what.gram + 1)
-                if not len(at):
-                    continue
-                begin = np.arange(len(at))
-                whole = row[begin] == row[begin + what.size - 1]
-                begin, at = begin[whole], at[whole]
-                if not len(at):
-                    continue
-                new = np.flatnonzero(np.r_[True, (at[1:] != at[:-1]) | (begin[1:] != begin[:-1] + 1)])
-                own = row[begin[new]]
-                yield pa.record_batch(
-                    [
-                        pa.array(grams[at[new]].view(np.int64)),
-                        pa.array(keys[first + own]),
-                        pa.array((begin[new] - begins[own]).astype(np.int32)),
-                        pa.array(np.diff(np.r_[new, len(at)]).astype(np.int32)),
-                        pa.array((at[new] - begin[new]).astype(np.int32)),
-                    ],
-                    names=["anchor", ROW, "first", "count", "lead"],
-                )
+                runs = anchored_runs(data, offsets, what)
+                yield pa.record_batch([pa.array(runs.anchor), pa.array(keys[first + runs.row])], names=["anchor", ROW])
 
     return scan
 
 
 def _fragment_rows(what: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cut out the fragments around the anchors that are listed with each text."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0).to_numpy()
             ids = batch.column(1).fill_null(NO_ID).to_numpy()
-            spans = batch.column(3)
-            bounds, spans = spans.offsets.to_numpy(), spans.values
-            fields = {k: spans.field(k).to_numpy() for k in ("anchor", "first", "count", "lead")}
+            listed = batch.column(3)
+            bounds, anchors = listed.offsets.to_numpy(), listed.values.to_numpy()
             for first, last, data, offsets in ts.runs(batch.column(2)):
-                own = np.repeat(np.arange(last - first), np.diff(bounds[first : last + 1]))
-                anchor, begin, count, lead = (fields[k][bounds[first] : bounds[last]] for k in ("anchor", "first", "count", "lead"))
+                # An anchor listed for one of these texts is listed for all that hold it.
+                runs = anchored_runs(data, offsets, what)
+                runs = runs.only(np.isin(runs.anchor, anchors[bounds[first] : bounds[last]]))
                 if what.words:
                     words = ts.Words(data, offsets)
-                    unit = words.first[own] + begin
-                    start, end = words.start[unit], words.end[unit + count + what.size - 2]
+                    unit = words.first[runs.row] + runs.first
+                    start, end = words.start[unit], words.end[unit + runs.count + what.size - 2]
                 else:
-                    start = offsets[own] + begin
-                    end = start + count + what.size - 1
+                    start = offsets[runs.row] + runs.first
+                    end = start + runs.count + what.size - 1
                 content = ts.span_hashes(ts.prefix_hashes(data), start, end).view(np.int64)
+                numbers = [pa.array(x.astype(np.int32)) for x in (runs.first, runs.count, runs.lead)]
                 yield pa.record_batch(
-                    [pa.array(anchor), pa.array(content), pa.array(keys[first + own]), pa.array(ids[first + own]), pa.array(begin), pa.array(count), pa.array(lead), ts.binary_column(data, start, end)],
+                    [pa.array(runs.anchor), pa.array(content), pa.array(keys[first + runs.row]), pa.array(ids[first + runs.row]), *numbers, ts.binary_column(data, start, end)],
                     names=["anchor", "content", ROW, ID, "first", "count", "lead", "fragment"],
                 )
 
@@ -230,11 +245,11 @@ def repeated_windows(keyed: DataFrame, what: Windows, index: Index, later_only:
     units from the start of the document.  A shard takes whole anchors up to about
     ``shard_windows`` windows.
     """
-    anchors = keyed.mapInArrow(_anchor_rows(what), f"anchor long, {ROW} long, first int, count int, lead int")
+    anchors = keyed.mapInArrow(_anchor_rows(what), f"anchor long, {ROW} long")
     same = Window.partitionBy("anchor").orderBy(ROW)
     twice = F.lag(ROW).over(same).isNotNull() | F.lead(ROW).over(same).isNotNull()
-    spans = anchors.withColumn("twice", twice).where("twice").groupBy(ROW).agg(F.collect_list(F.struct("anchor", "first", "count", "lead")).alias("spans"))
-    fragments = keyed.join(spans, ROW).select(ROW, ID, TEXT, "spans").mapInArrow(_fragment_rows(what), f"anchor long, content long, {ROW} long, {ID} long, first int, count int, lead int, fragment binary")
+    listed = anchors.withColumn("twice", twice).where("twice").groupBy(ROW).agg(F.collect_list("anchor").alias("anchors"))
+    fragments = keyed.join(listed, ROW).select(ROW, ID, TEXT, "anchors").mapInArrow(_fragment_rows(what), f"anchor long, content long, {ROW} long, {ID} long, first int, count int, lead int, fragment binary")
     found = fragments.repartition("anchor").sortWithinPartitions("anchor", "content").mapInArrow(_shards(what, index, later_only, shard_windows), f"{ROW} long, first int, count int")
     return found.groupBy(ROW).agg(F.collect_list(F.struct("first", "count")).alias("spans"))
 

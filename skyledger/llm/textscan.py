@@ -12,9 +12,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 #: Texts are handled in runs of about this many bytes, which bounds a task's memory.
 RUN_BYTES = 1 << 20
+#: Bytes that Spark hands to a task at once; a longer text comes alone.
+BATCH_BYTES = 4 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -33,6 +36,11 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 32
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have tasks get texts a few MB at a time, however long the texts of a table are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 class Powers:
     """Powers of the hash base and of its inverse, grown on demand and shared by a worker."""
 
