@@ -358,6 +358,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     pairs are checked there.  In a crowded region, documents outside the largest group are first
     checked against its most linked document; those still outside are compared with the whole region.
     """
+    ts.bound_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     columns = "doc_id long, n_shingles long, code long, code_2 long, orders binary, sketch binary"
     signed = stored(docs.mapInArrow(_signatures(similarity.words), columns), "signatures")
@@ -402,8 +403,13 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
 
 def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep one document of each group of near-duplicates, and one of each set of repeated rows."""
+    """Keep one document of each group of near-duplicates, and one of each set of repeated rows.
+
+    Rows without an id stay, since they are linked with nothing.  All columns are returned as they are.
+    """
     kept = near_duplicates(docs, similarity).where("kept and doc_id is not null").select(F.col("doc_id").alias("kept_id")).distinct()
-    numbered = docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left").where("doc_id is null or kept_id is not null")
-    repeated = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0)))
-    return numbered.withColumn("kept_id", F.when(F.col("doc_id").isNotNull(), repeated)).where("kept_id = 1 or doc_id is null").select(*(F.col(c) for c in docs.columns))
+    # The whole row in one column, so no names clash.
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("own_id"))
+    found = rows.join(kept, F.col("own_id") == F.col("kept_id"), "left").where("own_id is null or kept_id is not null")
+    repeated = F.row_number().over(Window.partitionBy("own_id", F.xxhash64("doc.text")).orderBy(F.lit(0)))
+    return found.withColumn("copy", repeated).where("copy = 1 or own_id is null").select("doc.*")

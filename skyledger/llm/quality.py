@@ -137,7 +137,8 @@ def judge_quality(docs: DataFrame, carry: list[str] | None = None, rules: Qualit
     if carry is not None:
         counted = counted.withColumn("doc", F.struct(*(F.col("doc")[c].alias(c) for c in carry)))
     path = f"{checkpoint_root(docs.sparkSession)}/quality-counts-{uuid.uuid4().hex}"
-    counted.write.parquet(path)
+    # Small row groups: a writer holds one in memory, with whole texts if these are carried.
+    counted.write.option("parquet.block.size", 16 << 20).parquet(path)
     df = docs.sparkSession.read.parquet(path)
     # At most one row for each word list above, so the broadcast is bounded.
     df = df.join(F.broadcast(language_references(df)), F.col("lang") == F.col("reference"), "left")
