@@ -9,11 +9,15 @@ polled all day long spreads over many keys instead of one hot group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger import config, schemas
 from skyledger.functions import weather as W
+from skyledger.operators.enrich import silver_enrich
+from skyledger.operators.rollup import daily_rollup
 
 
 def _keyed(raw: DataFrame) -> DataFrame:
@@ -36,6 +40,28 @@ def current_observations(raw: DataFrame) -> DataFrame:
     )
 
 
+def newest_delivery(rows: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    """One row per key: the newest delivery, whatever order rows come in.
+
+    Of rows with the greatest ``ingested_at``, the one with the greatest batch day counts, then the one
+    with the greatest readings, compared one by one; missing ones (NaN too) are the lowest.
+    """
+    fields = ["ingested_at", "batch_day", *config.VARIABLES]
+    row = F.struct(*(W.clean(c).alias(c) if c in config.VARIABLES else F.col(c) for c in fields))
+    newest = rows.groupBy(*keys).agg(F.max(row).alias("_newest"), *more)
+    return newest.select("*", "_newest.*").drop("_newest")
+
+
+def daily_summary_as_of(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Daily weather per city as it was known at an instant: each hour counts once, as last delivered by then.
+
+    A reading that the newest delivery lacks stays missing; older deliveries don't fill it.
+    """
+    instant = W.ts_literal(as_of)
+    known = newest_delivery(_keyed(raw).where(F.col("ingested_at") <= instant), ["city", "date"])
+    return daily_rollup(silver_enrich(known, as_of), as_of)
+
+
 def _per_batch_key(raw: DataFrame) -> DataFrame:
     t = W.clean("temperature_2m")
     return _keyed(raw).groupBy("city", "date", "ingested_at").agg(

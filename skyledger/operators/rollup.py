@@ -36,12 +36,12 @@ def _label_tag(out: str, label: str) -> str:
     return f"_{out}_{label}".replace(" ", "_")
 
 
-def rollup_partials(df: DataFrame, keys: list) -> DataFrame:
+def rollup_partials(df: DataFrame, keys: list, *more: Column) -> DataFrame:
     """Mergeable per-group partial measures, one hash aggregate with map-side combine.
 
     Means are kept as exact sums of whole hundredths plus counts so they can be
     rounded once at the end; every dominant-label candidate keeps its row count
-    and the epoch microsecond of its first hour.
+    and the epoch microsecond of its first hour.  ``more`` aggregates are added as they are.
     """
     aggs: list[Column] = []
     for out, src in _MEANS.items():
@@ -63,10 +63,10 @@ def rollup_partials(df: DataFrame, keys: list) -> DataFrame:
         F.count_if(F.col("feels_hotter")).alias("feels_hotter_hours"),
         F.count("date").alias("hours_of_data"),
     ]
-    return df.groupBy(*keys).agg(*aggs)
+    return df.groupBy(*keys).agg(*aggs, *more)
 
 
-def finish_rollup(partials: DataFrame, loaded_at: Column) -> DataFrame:
+def finish_rollup(partials: DataFrame, loaded_at: Column, *more: str) -> DataFrame:
     """Turn partial measures into the 18 published measures plus ``loaded_at``."""
     cols = {}
     for out in _MEANS:
@@ -89,7 +89,7 @@ def finish_rollup(partials: DataFrame, loaded_at: Column) -> DataFrame:
         best = F.greatest(*candidates)
         cols[out] = F.when(best.getField("n") > 0, best.getField("label"))
     cols["loaded_at"] = loaded_at
-    return partials.withColumns(cols).select(*schemas.column_names(schemas.WEATHER_DAILY))
+    return partials.withColumns(cols).select(*schemas.column_names(schemas.WEATHER_DAILY), *more)
 
 
 def daily_rollup(cleaned: DataFrame, run_ts: dt.datetime | None = None, loaded_at: Column | None = None,
@@ -104,3 +104,21 @@ def daily_rollup(cleaned: DataFrame, run_ts: dt.datetime | None = None, loaded_a
     rows = cleaned.where(F.col("city").isNotNull() & F.col("date").isNotNull())
     rows = rows.withColumn("day", W.offset_day("date", offset_hours))
     return finish_rollup(rollup_partials(rows, ["city", "day"]), stamp)
+
+
+def daily_rollup_in_zone(cleaned: DataFrame, run_ts: dt.datetime, zone: str = "America/New_York") -> DataFrame:
+    """Summarise cleaned rows per city and calendar day of a named time zone, clock changes included.
+
+    Each hour counts for the date that clocks in ``zone`` show at that instant.  Two columns follow the
+    daily ones: ``hours_in_day``, the length of the day there, and ``missing_hours``, how many of its
+    hours, counted from its start, no row falls in.  Relies on a session clock set to UTC.
+    """
+    rows = cleaned.where(F.col("city").isNotNull() & F.col("date").isNotNull())
+    start = lambda day: F.unix_micros(F.to_utc_timestamp(day.cast("timestamp"), zone))
+    rows = rows.withColumn("day", F.from_utc_timestamp("date", zone).cast("date"))
+    hour = F.floor((F.unix_micros("date") - start(F.col("day"))) / F.lit(3_600_000_000)).cast("int")
+    seen = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), hour)).alias("seen")
+    length = (start(F.date_add("day", 1)) - start(F.col("day"))) / F.lit(3_600_000_000)
+    partials = rollup_partials(rows, ["city", "day"], seen).withColumn("hours_in_day", length)
+    partials = partials.withColumn("missing_hours", (F.ceil("hours_in_day") - F.bit_count("seen")).cast("long"))
+    return finish_rollup(partials, W.ts_literal(run_ts), "hours_in_day", "missing_hours")

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import config, schemas
 from skyledger.functions import weather as W
-from skyledger.operators.revisions import quarantine_bad_rows
+from skyledger.operators.revisions import newest_delivery, quarantine_bad_rows
 from skyledger.plans.incremental import run_label, run_recorded
 from skyledger.plans.lake import Lake, stable
 
@@ -46,9 +46,17 @@ def split_quarantine(lake: Lake, run_ts: dt.datetime, batch_days: list[dt.date]
     return lake.rows_of("weather_quarantine", days.distinct(), "batch_day")
 
 
-def merge_current_observations(lake: Lake, run_ts: dt.datetime) -> DataFrame:
+def curated_rows(lake: Lake) -> DataFrame:
+    """The accepted and the quarantined table as one, each row with its ``target``."""
+    accepted = lake.read("weather_accepted").select(F.lit("accepted").alias("target"), "*", F.lit(None).cast("string").alias("reason"))
+    return accepted.unionByName(lake.read("weather_quarantine").select(F.lit("quarantined").alias("target"), "*"))
+
+
+def merge_current_observations(lake: Lake, run_ts: dt.datetime, batches: Column | None = None) -> DataFrame:
     """Merge raw batches not merged yet into the current-state table; returns the whole state table.
 
+    ``batches`` may restrict a run by ``ingested_at`` and ``batch_day``; older batches may follow newer ones.
+
     A batch is merged once: the run records the batch stamps it merges, and the
     next run selects only stamps absent from every earlier record.  The merged state is
     stored before the table changes, so a restarted run counts no version twice.
@@ -56,6 +64,8 @@ def merge_current_observations(lake: Lake, run_ts: dt.datetime) -> DataFrame:
 
     def select() -> DataFrame:
         stamps = lake.read("weather_raw").select("ingested_at", "batch_day").distinct()
+        if batches is not None:
+            stamps = stamps.where(batches)
         merged = lake.spark.read.parquet(*_done_selections(lake)) if _done_selections(lake) else None
         if merged is not None:
             stamps = stamps.join(merged.select("ingested_at", "batch_day"), ["ingested_at", "batch_day"], "left_anti")
@@ -73,13 +83,8 @@ def merge_current_observations(lake: Lake, run_ts: dt.datetime) -> DataFrame:
         touched = new.select("obs_day").distinct()
         old = lake.read("current_observations").join(touched, "obs_day", "left_semi")
         both = old.select(*new.columns).unionByName(new)
-        both = both.withColumn("_order", W.newest_first_order("ingested_at", "batch_day", *config.VARIABLES))
-        return both.groupBy("city", "date", "obs_day").agg(
-            F.max("ingested_at").alias("ingested_at"),
-            F.max_by("batch_day", "_order").alias("batch_day"),
-            *[F.max_by(v, "_order").alias(v) for v in config.VARIABLES],
-            F.sum("versions").alias("versions"),
-        ).select(*schemas.column_names(schemas.CURRENT_OBSERVATIONS))
+        merged = newest_delivery(both, ["city", "date", "obs_day"], F.sum("versions").alias("versions"))
+        return merged.select(*schemas.column_names(schemas.CURRENT_OBSERVATIONS))
 
     def apply(state: DataFrame) -> None:
         lake.replace_partitions("current_observations", state)

@@ -14,20 +14,25 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import hourly, layers, quality, reports, revisions
+from skyledger.operators import hourly, layers, neighbours, quality, reports, revisions
 from skyledger.operators.enrich import silver_enrich
-from skyledger.operators.rollup import daily_rollup
+from skyledger.operators.rollup import daily_rollup, daily_rollup_in_zone
 from skyledger.plans import backfill as backfill_plans
 from skyledger.plans import incremental as inc
-from skyledger.plans import repair, replay
+from skyledger.plans import curation, repair, replay
 from skyledger.plans.lake import Lake
 from skyledger.session import apply_job_conf, checkpoint_root
+from skyledger.sources import calls
 from skyledger.sources import payloads as P
 from skyledger.streaming import jobs as S
 from skyledger.sources.tables import read_table
 from skyledger.sqltext import DEFAULT_RUN_TS
 
 
+#: Run time of the repair and reporting jobs that follow the scheduled runs.
+REPAIR_RUN_TS = dt.datetime(2026, 5, 11, tzinfo=dt.timezone.utc)
+
+
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     apply_job_conf(spark)
     return read_table(spark, root, name)
@@ -48,6 +53,18 @@ def daily_rollup_from_raw_query(spark, root, run_ts: dt.datetime = DEFAULT_RUN_T
     return daily_rollup(silver_enrich(_t(spark, root, "weather_raw"), run_ts), run_ts)
 
 
+def daily_rollup_in_zone_query(spark, root, zone: str = "America/New_York", run_ts: dt.datetime = REPAIR_RUN_TS) -> DataFrame:
+    return daily_rollup_in_zone(_t(spark, root, "weather_cleaned"), run_ts, zone)
+
+
+def daily_summary_as_of_query(spark, root, as_of: dt.datetime = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    return revisions.daily_summary_as_of(_t(spark, root, "weather_raw"), as_of)
+
+
+def neighbour_temperature_check_query(spark, root) -> DataFrame:
+    return neighbours.neighbour_temperature_check(_t(spark, root, "locations"), _t(spark, root, "weather_daily"))
+
+
 # Quality checks
 
 
@@ -327,9 +344,33 @@ def daily_run_replay_query(spark, root, gate=None) -> DataFrame:
 # session's shared checkpoint folder, so the source tables are never changed.
 
 
-def fresh_lake(spark, root) -> Lake:
+def fresh_lake(spark, root, tables: list[str] | None = None) -> Lake:
+    apply_job_conf(spark)
     base = checkpoint_root(spark)
-    return Lake.seed(spark, root, f"{base}/lakes/{uuid.uuid4().hex}")
+    return Lake.seed(spark, root, f"{base}/lakes/{uuid.uuid4().hex}", tables)
+
+
+def fetch_payloads_replay_query(spark, root, run_ts: dt.datetime = REPAIR_RUN_TS) -> DataFrame:
+    """Fetch from the recorded service, land every answer once and ingest what was landed."""
+    lake = fresh_lake(spark, root, ["locations", "weather_raw", "service_responses"])
+    recorded = calls.recorded_calls(lake.read("service_responses"))
+    return calls.land_calls(lake, recorded, calls.recorded_answers, run_ts)
+
+
+def current_observations_state_query(spark, root, run_ts: dt.datetime = REPAIR_RUN_TS) -> DataFrame:
+    """Merge the newer half of the raw batches, then the older, then run once more with nothing left to merge."""
+    lake = fresh_lake(spark, root, ["weather_raw"])
+    middle = lake.read("weather_raw").select(F.percentile_approx(F.unix_date("batch_day"), 0.5)).first()[0]
+    curation.merge_current_observations(lake, run_ts, F.unix_date("batch_day") >= (middle or 0))
+    curation.merge_current_observations(lake, run_ts)
+    return curation.merge_current_observations(lake, run_ts)
+
+
+def quarantine_tables_query(spark, root, run_ts: dt.datetime = REPAIR_RUN_TS) -> DataFrame:
+    """Split the raw rows into the accepted and the quarantined table; returns both as written."""
+    lake = fresh_lake(spark, root, ["weather_raw", "locations"])
+    curation.split_quarantine(lake, run_ts)
+    return curation.curated_rows(lake)
 
 
 def ingest_payloads_query(spark, root, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:

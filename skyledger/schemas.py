@@ -136,6 +136,30 @@ CURRENT_OBSERVATIONS = T.StructType(
     + [T.StructField("versions", T.LongType()), T.StructField("obs_day", T.DateType())]
 )
 
+SERVICE_RESPONSES = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("call_id", T.LongType()),
+        T.StructField("attempt", T.IntegerType()),
+        T.StructField("requested_at", T.TimestampType()),
+        T.StructField("endpoint", T.StringType()),
+        T.StructField("batch_day", T.DateType()),
+        T.StructField("location_id", T.LongType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
+SERVICE_CALLS = T.StructType(
+    [
+        T.StructField("call_id", T.LongType()),
+        T.StructField("location_id", T.LongType()),
+        T.StructField("payload_id", T.LongType()),
+        T.StructField("decoded", T.BooleanType()),
+        T.StructField("batch_day", T.DateType()),
+    ]
+)
+
 TABLES = {
     "locations": LOCATIONS,
     "payloads": PAYLOADS,
@@ -148,6 +172,8 @@ TABLES = {
     "weather_accepted": WEATHER_RAW,
     "weather_quarantine": WEATHER_QUARANTINE,
     "current_observations": CURRENT_OBSERVATIONS,
+    "service_responses": SERVICE_RESPONSES,
+    "service_calls": SERVICE_CALLS,
 }
 
 # Tables every lake starts with; the others are created by the jobs that own them.
@@ -167,6 +193,8 @@ PARTITIONS = {
     "weather_accepted": ["batch_day"],
     "weather_quarantine": ["batch_day"],
     "current_observations": ["obs_day"],
+    "service_responses": [],
+    "service_calls": ["batch_day"],
 }
 
 
