@@ -109,23 +109,23 @@ def _classify(value: Column, classes, top: str) -> Column:
     return expr.otherwise(top)
 
 
-def heat_category(temperature) -> Column:
+def heat_category(temperature, classes=config.HEAT_CLASSES) -> Column:
     """Cold, Cool, Warm, Hot or Extreme; a missing reading falls through to Extreme."""
-    return _classify(col_of(temperature), config.HEAT_CLASSES, config.HEAT_TOP)
+    return _classify(col_of(temperature), classes, config.HEAT_TOP)
 
 
-def rain_category(precipitation) -> Column:
+def rain_category(precipitation, classes=config.RAIN_CLASSES) -> Column:
     """None at exactly zero, then Light (negatives too), Moderate, Heavy; missing gives Heavy."""
     p = col_of(precipitation)
     expr = F.when(p == 0, config.RAIN_ZERO)
-    for bound, label in config.RAIN_CLASSES:
+    for bound, label in classes:
         expr = expr.when(p < F.lit(bound), label)
     return expr.otherwise(config.RAIN_TOP)
 
 
-def wind_category(speed) -> Column:
+def wind_category(speed, classes=config.WIND_CLASSES) -> Column:
     """Calm, Breezy, Windy or Storm; a missing reading falls through to Storm."""
-    return _classify(col_of(speed), config.WIND_CLASSES, config.WIND_TOP)
+    return _classify(col_of(speed), classes, config.WIND_TOP)
 
 
 def feels_hotter(apparent, temperature) -> Column:
@@ -134,8 +134,8 @@ def feels_hotter(apparent, temperature) -> Column:
     return F.coalesce(a > t + F.lit(config.FEELS_HOTTER_MARGIN), F.lit(False))
 
 
-def is_extreme(code_int) -> Column:
-    return F.coalesce(col_of(code_int).isin(config.EXTREME_CODES), F.lit(False))
+def is_extreme(code_int, codes=config.EXTREME_CODES) -> Column:
+    return F.coalesce(col_of(code_int).isin(codes), F.lit(False))
 
 
 def degree_sector(direction) -> Column:

@@ -14,12 +14,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger import schemas
 from skyledger.operators import hourly, layers, neighbours, quality, reports, revisions
 from skyledger.operators.enrich import silver_enrich
 from skyledger.operators.rollup import daily_rollup, daily_rollup_in_zone
 from skyledger.plans import backfill as backfill_plans
 from skyledger.plans import incremental as inc
-from skyledger.plans import curation, repair, replay
+from skyledger.plans import corrections, curation, repair, replay
 from skyledger.plans.lake import Lake
 from skyledger.session import apply_job_conf, checkpoint_root
 from skyledger.sources import calls
@@ -373,6 +374,19 @@ def quarantine_tables_query(spark, root, run_ts: dt.datetime = REPAIR_RUN_TS) ->
     return curation.curated_rows(lake)
 
 
+def repair_repeated_rows_query(spark, root, run_ts: dt.datetime = REPAIR_RUN_TS) -> DataFrame:
+    return corrections.repair_repeated_rows(fresh_lake(spark, root, ["weather_cleaned", "weather_daily"]), run_ts)
+
+
+def reclassify_layers_query(spark, root, run_ts: dt.datetime = REPAIR_RUN_TS,
+                            bounds: corrections.ClassBounds = corrections.ClassBounds(heat=(12.0, 20.0, 27.0, 33.0))) -> DataFrame:
+    return corrections.reclassify_layers(fresh_lake(spark, root, ["weather_cleaned", "weather_daily"]), run_ts, bounds)
+
+
+def refresh_outdated_days_query(spark, root, run_ts: dt.datetime = REPAIR_RUN_TS) -> DataFrame:
+    return corrections.refresh_outdated_days(fresh_lake(spark, root, ["weather_cleaned", "weather_daily"]), run_ts)
+
+
 def ingest_payloads_query(spark, root, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     return inc.ingest_payloads(fresh_lake(spark, root), run_ts)
 
@@ -453,6 +467,13 @@ def streaming_ingest_payloads_query(spark, root) -> DataFrame:
     return S.read_output(spark, out, "weather_raw_stream").drop("epoch")
 
 
+def streaming_live_layers_query(spark, root) -> DataFrame:
+    out, ckpt = _stream_dirs(spark)
+    for q in S.live_layers_stream(spark, root, out, ckpt, _t(spark, root, "locations")):
+        S.run_to_end(q)
+    return S.read_output(spark, out, "weather_daily_live").select(*schemas.column_names(schemas.WEATHER_DAILY))
+
+
 def streaming_daily_rollup_query(spark, root) -> DataFrame:
     out, ckpt = _stream_dirs(spark)
     S.run_to_end(S.daily_rollup_stream(spark, root, out, ckpt))

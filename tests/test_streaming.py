@@ -184,3 +184,25 @@ def test_means_round_as_doubles(spark):
     rows = [(stamp, city, stamp, *[v] * 13, stamp.date()) for city, pair in values.items() for v in pair]
     got = daily_rollup(silver_enrich(spark.createDataFrame(rows, schemas.WEATHER_RAW), stamp), stamp)
     assert {r.city: r.avg_temperature for r in got.collect()} == {"a": 9.99, "b": 0.55}
+
+
+def test_live_layers_do_not_depend_on_arrival(spark, odd, scratch):
+    """One micro-batch, and many in reverse order with a restart after half of them, give the same summaries."""
+    from skyledger import queries as Q
+    from skyledger.sources.tables import read_table
+    from skyledger.streaming import jobs
+
+    expected = sorted(map(repr, Q.streaming_live_layers_query(spark, odd).collect()))
+    assert expected
+    payloads, root = read_table(spark, odd, "payloads"), f"{scratch}/arriving"
+    parts = payloads.orderBy(F.col("payload_id").desc()).collect()
+    locations = read_table(spark, odd, "locations")
+    size = -(-len(parts) // 4)
+    for half in (0, 2):
+        for n in (half, half + 1):
+            spark.createDataFrame(parts[n * size : (n + 1) * size], payloads.schema).coalesce(1).write.mode("append").parquet(f"{root}/payloads.parquet")
+        for query in jobs.live_layers_stream(spark, root, f"{scratch}/out", f"{scratch}/checkpoint", locations, max_files=1):
+            jobs.run_to_end(query)
+    got = jobs.read_output(spark, f"{scratch}/out", "weather_daily_live")
+    columns = Q.schemas.column_names(Q.schemas.WEATHER_DAILY)
+    assert sorted(map(repr, got.select(*columns).collect())) == expected
