@@ -62,6 +62,31 @@ def daily_summary_as_of(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     return daily_rollup(silver_enrich(known, as_of), as_of)
 
 
+def consolidated_readings(raw: DataFrame) -> DataFrame:
+    """One row per station-hour, each variable from the newest delivery that has it.
+
+    A temperature outside the valid range counts as missing.  Of several readings delivered at the same
+    time the greatest counts.  ``carried_over`` names the variables that the newest delivery lacks.
+    """
+    t = F.col("temperature_2m")
+    known = {v: W.clean(v) for v in config.VARIABLES}
+    known["temperature_2m"] = F.when(t.between(config.TEMPERATURE_MIN, config.TEMPERATURE_MAX), t)
+    latest = [
+        F.max(F.when(value.isNotNull(), F.struct("ingested_at", value.alias("value")))).alias(f"_{v}")
+        for v, value in known.items()
+    ]
+    merged = _keyed(raw).groupBy("city", "date").agg(
+        F.max(F.struct("ingested_at", "batch_day")).alias("_newest"),
+        F.size(F.collect_set("ingested_at")).cast("long").alias("deliveries"),
+        *latest,
+    )
+    earlier = [F.when(F.col(f"_{v}.ingested_at") < F.col("_newest.ingested_at"), v) for v in known]
+    return merged.select(
+        "_newest.ingested_at", "city", "date", *(F.col(f"_{v}.value").alias(v) for v in known),
+        "_newest.batch_day", "deliveries", F.array_compact(F.array(*earlier)).alias("carried_over"),
+    )
+
+
 def _per_batch_key(raw: DataFrame) -> DataFrame:
     t = W.clean("temperature_2m")
     return _keyed(raw).groupBy("city", "date", "ingested_at").agg(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skyledger import config, schemas
 from skyledger.functions import weather as W
-from skyledger.operators.revisions import newest_delivery, quarantine_bad_rows
+from skyledger.operators.revisions import consolidated_readings, newest_delivery, quarantine_bad_rows
 from skyledger.plans.incremental import run_label, run_recorded
 from skyledger.plans.lake import Lake, stable
 
@@ -63,13 +63,8 @@ def merge_current_observations(lake: Lake, run_ts: dt.datetime, batches: Column
     """
 
     def select() -> DataFrame:
-        stamps = lake.read("weather_raw").select("ingested_at", "batch_day").distinct()
-        if batches is not None:
-            stamps = stamps.where(batches)
-        merged = lake.spark.read.parquet(*_done_selections(lake)) if _done_selections(lake) else None
-        if merged is not None:
-            stamps = stamps.join(merged.select("ingested_at", "batch_day"), ["ingested_at", "batch_day"], "left_anti")
-        return stamps
+        stamps = _unmerged_batches(lake, "current")
+        return stamps if batches is None else stamps.where(batches)
 
     def merged_state(batches: DataFrame) -> DataFrame:
         new = (
@@ -93,8 +88,37 @@ def merge_current_observations(lake: Lake, run_ts: dt.datetime, batches: Column
     return lake.read("current_observations").drop("obs_day")
 
 
-def _done_selections(lake: Lake) -> list[str]:
-    base = f"{lake.root}/_runs/current"
+def merge_consolidated_readings(lake: Lake, run_ts: dt.datetime) -> DataFrame:
+    """Bring the table of consolidated readings up to date with raw batches not merged yet; returns it whole.
+
+    The days that a new batch touches are consolidated anew from all their raw rows, so neither the
+    order of batches nor a repeated one matters.
+    """
+
+    def apply(batches: DataFrame) -> None:
+        raw = lake.read("weather_raw")
+        new = raw.join(batches, ["ingested_at", "batch_day"], "left_semi").select(W.report_day("date").alias("day"))
+        # Bounded by the calendar.
+        days = {r[0] for r in new.distinct().collect() if r[0] is not None}
+        rows = consolidated_readings(raw.where(W.on_report_days("date", days)))
+        lake.replace_partitions("consolidated_readings", rows.withColumn("day", W.report_day("date")))
+
+    run_recorded(lake, "consolidate", run_label(run_ts), lambda: _unmerged_batches(lake, "consolidate"), apply)
+    return lake.read("consolidated_readings").drop("day")
+
+
+def _unmerged_batches(lake: Lake, job: str) -> DataFrame:
+    """Stamps of the raw batches that no finished run of ``job`` has recorded."""
+    stamps = lake.read("weather_raw").select("ingested_at", "batch_day").distinct()
+    done = _done_selections(lake, job)
+    if not done:
+        return stamps
+    merged = lake.spark.read.parquet(*done).select("ingested_at", "batch_day")
+    return stamps.join(merged, ["ingested_at", "batch_day"], "left_anti")
+
+
+def _done_selections(lake: Lake, job: str) -> list[str]:
+    base = f"{lake.root}/_runs/{job}"
     fs, jpath = lake._fs(base)
     if not fs.exists(jpath):
         return []

@@ -39,7 +39,8 @@ def _affected_days(fetched_days: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _recompute_daily(lake: Lake, fetched_days: DataFrame, run_ts: dt.datetime) -> DataFrame:
+def recompute_daily(lake: Lake, fetched_days: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Replace the daily rows that depend on the given batch days; returns the reporting days affected."""
     affected = stable(_affected_days(fetched_days))
     rows = stable(rollup_days(lake, affected, W.ts_literal(run_ts)))
     lake.replace_partitions("weather_daily", rows, affected)
@@ -52,6 +53,17 @@ def _audit_days(lake: Lake, rows: DataFrame, run_ts: dt.datetime) -> None:
     lake.append("run_audit", stable(quality.audit_rows(report, run_ts).coalesce(1)))
 
 
+def log_checks(lake: Lake, rows: DataFrame, run_ts: dt.datetime) -> None:
+    """Log the five checks for each batch day, all its rows taken as one batch whenever they were delivered.
+
+    A check that the log already holds for this run time and day is not logged again.
+    """
+    batches = rows.withColumn("ingested_at", W.local_midnight("batch_day"))
+    report = quality.audit_rows(quality.quality_report(batches, lake.read("locations")), run_ts)
+    logged = lake.read("run_audit").where(F.col("run_at") == W.ts_literal(run_ts)).select("stage", "batch_day")
+    lake.append("run_audit", stable(report.join(logged, ["stage", "batch_day"], "left_anti")))
+
+
 def _land(lake: Lake, request_id: int, run_ts: dt.datetime, force: bool) -> DataFrame:
     def select() -> DataFrame:
         days = _window_days(lake, request_id)
@@ -68,10 +80,10 @@ def _land(lake: Lake, request_id: int, run_ts: dt.datetime, force: bool) -> Data
         enriched = silver_enrich(rows, run_ts)
         batches = rows.select("ingested_at", "batch_day").distinct()
         if force:
-            _replace_cleaned_days(lake, days, enriched)
+            replace_cleaned_days(lake, days, enriched)
         else:
             rewrite_cleaned(lake, batches, enriched)
-        _recompute_daily(lake, days, run_ts)
+        recompute_daily(lake, days, run_ts)
         _audit_days(lake, rows, run_ts)
 
     # Each mode finishes its own interrupted runs: they treat the cleaned rows of a day differently.
@@ -80,7 +92,7 @@ def _land(lake: Lake, request_id: int, run_ts: dt.datetime, force: bool) -> Data
     return lake.rows_of("weather_daily", _affected_days(days), "day")
 
 
-def _replace_cleaned_days(lake: Lake, days: DataFrame, enriched: DataFrame) -> DataFrame:
+def replace_cleaned_days(lake: Lake, days: DataFrame, enriched: DataFrame) -> DataFrame:
     """Make the cleaned rows of the given batch days exactly ``enriched``; other batch days are untouched."""
     enriched = stable(enriched)
     batch_days = days.select(F.col("day").alias("batch_day"))
@@ -112,6 +124,13 @@ def backfill_force(lake: Lake, request_id: int, run_ts: dt.datetime) -> DataFram
     return _land(lake, request_id, run_ts, force=True)
 
 
+def _rebuild_days(lake: Lake, days: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    raw = lake.rows_of_days("weather_raw", "batch_day", days.select(F.col("day").alias("batch_day")))
+    replace_cleaned_days(lake, days, silver_enrich(raw, run_ts))
+    recompute_daily(lake, days, run_ts)
+    return raw
+
+
 def rebuild_from_bronze(lake: Lake, request_id: int, run_ts: dt.datetime) -> DataFrame:
     """Rebuild cleaned rows and daily summaries of the request's days from stored raw rows.
 
@@ -123,9 +142,27 @@ def rebuild_from_bronze(lake: Lake, request_id: int, run_ts: dt.datetime) -> Dat
         return _window_days(lake, request_id).join(held, "day", "left_semi")
 
     def apply(days: DataFrame) -> None:
-        raw = lake.rows_of_days("weather_raw", "batch_day", days.select(F.col("day").alias("batch_day")))
-        _replace_cleaned_days(lake, days, silver_enrich(raw, run_ts))
-        _recompute_daily(lake, days, run_ts)
+        _rebuild_days(lake, days, run_ts)
 
     days = run_recorded(lake, "rebuild", run_label(run_ts, f"rebuild-{request_id}"), select, apply)
     return lake.rows_of("weather_cleaned", days.select(F.col("day").alias("batch_day")).distinct(), "batch_day")
+
+
+def rebuild_and_check(lake: Lake, run_ts: dt.datetime, first: dt.date | None = None,
+                      last: dt.date | None = None) -> DataFrame:
+    """Rebuild every stored batch day from ``first`` to ``last`` (default: all), then check each.
+
+    The raw layer is not changed, and a failed check stops nothing.  Returns the logged checks, five a day.
+    """
+
+    def select() -> DataFrame:
+        held = lake.read("weather_raw").select(F.col("batch_day").alias("day")).distinct()
+        after = F.lit(True) if first is None else F.col("day") >= F.lit(first)
+        return held.where(after if last is None else after & (F.col("day") <= F.lit(last)))
+
+    def apply(days: DataFrame) -> None:
+        log_checks(lake, _rebuild_days(lake, days, run_ts), run_ts)
+
+    days = run_recorded(lake, "rebuild_check", run_label(run_ts), select, apply)
+    checks = lake.rows_of("run_audit", days.select(F.col("day").alias("batch_day")).distinct(), "batch_day")
+    return checks.where(F.col("run_at") == W.ts_literal(run_ts))

@@ -20,7 +20,7 @@ from skyledger.operators.enrich import silver_enrich
 from skyledger.operators.rollup import daily_rollup, daily_rollup_in_zone
 from skyledger.plans import backfill as backfill_plans
 from skyledger.plans import incremental as inc
-from skyledger.plans import corrections, curation, repair, replay
+from skyledger.plans import corrections, curation, queue, repair, replay
 from skyledger.plans.lake import Lake
 from skyledger.session import apply_job_conf, checkpoint_root
 from skyledger.sources import calls
@@ -387,6 +387,19 @@ def refresh_outdated_days_query(spark, root, run_ts: dt.datetime = REPAIR_RUN_TS
     return corrections.refresh_outdated_days(fresh_lake(spark, root, ["weather_cleaned", "weather_daily"]), run_ts)
 
 
+def consolidated_readings_query(spark, root, run_ts: dt.datetime = REPAIR_RUN_TS) -> DataFrame:
+    return curation.merge_consolidated_readings(fresh_lake(spark, root, ["weather_raw"]), run_ts)
+
+
+def backfill_queue_query(spark, root, run_ts: dt.datetime = REPAIR_RUN_TS) -> DataFrame:
+    return queue.work_off_requests(fresh_lake(spark, root), run_ts)
+
+
+def rebuild_and_check_query(spark, root, first: dt.date | None = None, last: dt.date | None = None,
+                            run_ts: dt.datetime = REPAIR_RUN_TS) -> DataFrame:
+    return repair.rebuild_and_check(fresh_lake(spark, root), run_ts, first, last)
+
+
 def ingest_payloads_query(spark, root, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     return inc.ingest_payloads(fresh_lake(spark, root), run_ts)
 

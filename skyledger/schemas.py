@@ -160,6 +160,32 @@ SERVICE_CALLS = T.StructType(
     ]
 )
 
+BACKFILL_OUTCOMES = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("mode", T.StringType()),
+        T.StructField("outcome", T.StringType()),
+        T.StructField("raw_rows", T.LongType()),
+    ]
+)
+
+# Each reading may stem from another delivery; ``day`` is the reporting day of ``date``.
+CONSOLIDATED_READINGS = T.StructType(
+    [
+        T.StructField("ingested_at", T.TimestampType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("date", T.TimestampType()),
+    ]
+    + _doubles(VARIABLES)
+    + [
+        T.StructField("batch_day", T.DateType()),
+        T.StructField("deliveries", T.LongType()),
+        T.StructField("carried_over", T.ArrayType(T.StringType())),
+        T.StructField("day", T.DateType()),
+    ]
+)
+
 TABLES = {
     "locations": LOCATIONS,
     "payloads": PAYLOADS,
@@ -174,6 +200,8 @@ TABLES = {
     "current_observations": CURRENT_OBSERVATIONS,
     "service_responses": SERVICE_RESPONSES,
     "service_calls": SERVICE_CALLS,
+    "backfill_outcomes": BACKFILL_OUTCOMES,
+    "consolidated_readings": CONSOLIDATED_READINGS,
 }
 
 # Tables every lake starts with; the others are created by the jobs that own them.
@@ -195,6 +223,8 @@ PARTITIONS = {
     "current_observations": ["obs_day"],
     "service_responses": [],
     "service_calls": ["batch_day"],
+    "backfill_outcomes": ["request_id"],
+    "consolidated_readings": ["day"],
 }
 
 
