@@ -308,9 +308,12 @@ def _sets_of_pairs(size: int):
                 sets, begin = shingle_sets(data, offsets, size)
                 own = np.repeat(np.arange(last - first), np.diff(bounds[first : last + 1]))
                 raw = sets.view(np.uint8)
-                for at in range(0, len(own), 2_000):
-                    part = own[at : at + 2_000]
-                    span = slice(bounds[first] + at, bounds[first] + at + len(part))
+                # A long text with many partners is repeated for each, so batches are cut by bytes.
+                filled = np.cumsum(8 * np.diff(begin)[own]) // ts.BATCH_BYTES
+                cuts = np.unique(np.r_[0, np.flatnonzero(np.diff(filled)) + 1, len(own)])
+                for at, end in zip(cuts[:-1], cuts[1:]):
+                    part = own[at:end]
+                    span = slice(bounds[first] + at, bounds[first] + end)
                     yield pa.record_batch([pa.array(high[span]), pa.array(low[span]), ts.binary_column(raw, 8 * begin[part], 8 * begin[part + 1])], names=["high", "low", "shingles"])
 
     return scan

@@ -3,7 +3,10 @@
 import random
 import re
 
-from skyledger.llm.near_dedup import CROWDED, near_duplicates, without_near_duplicates
+import pyarrow as pa
+
+from skyledger.llm.near_dedup import CROWDED, _sets_of_pairs, near_duplicates, without_near_duplicates
+from skyledger.llm.textscan import BATCH_BYTES
 
 
 def shingles(text):
@@ -80,3 +83,14 @@ def test_family_larger_than_a_region(spark, scratch):
     got = {r.doc_id: r.component_id for r in near_duplicates(spark.read.parquet(f"{scratch}/docs")).collect()}
     assert len(copies) > 1.5 * CROWDED
     assert [i for i in copies if got[i] != 0] == []
+
+
+def test_sets_of_a_long_text_with_many_partners_come_in_small_batches():
+    text = " ".join(map(str, range(100_000)))
+    pairs = [{"high": n, "low": 0} for n in range(1, 31)]
+    column = pa.array([pairs, pairs[:1], []], pa.list_(pa.struct([("high", pa.int64()), ("low", pa.int64())])))
+    rows = pa.record_batch([pa.array([text, "a few words", text]), column], names=["text", "pairs"])
+    batches = list(_sets_of_pairs(5)([rows]))
+    found = [(x["high"], len(x["shingles"])) for b in batches for x in b.to_pylist()]
+    assert found == [(n, 8 * 99_996) for n in range(1, 31)] + [(1, 8)]
+    assert max(b.num_rows for b in batches) * 8 * 99_996 <= BATCH_BYTES + 8 * 99_996
