@@ -72,6 +72,19 @@ def nearest_stations(locations: DataFrame, count: int = 5) -> DataFrame:
     return out.drop("rank")
 
 
+def stations_within(locations: DataFrame, km: float) -> DataFrame:
+    """Pairs of stations at most ``km`` apart, once each: (location_id, neighbour_id), the lesser id first."""
+    edge = max(1e-6, 2 * math.sin(min(math.pi, km / EARTH_KM) / 2) * (1 + 1e-9))
+    cube = lambda axis: F.floor(F.col(axis) / edge)
+    stations = placed_stations(locations)
+    asking = stations
+    for a in "xyz":
+        asking = asking.withColumn(f"c{a}", F.explode(F.sequence(cube(a) - 1, cube(a) + 1)))
+    held = stations.withColumns({f"c{a}": cube(a) for a in "xyz"})
+    pairs = asking.alias("a").join(held.alias("b"), ["cx", "cy", "cz"]).where("a.location_id < b.location_id")
+    return pairs.where(great_circle_km("a", "b") <= km).select(F.col("a.location_id").alias("location_id"), F.col("b.location_id").alias("neighbour_id"))
+
+
 def neighbour_temperature_check(locations: DataFrame, daily: DataFrame, count: int = 5) -> DataFrame:
     """How far each station's daily mean temperature lies from that of its nearest stations.
 

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.operators import hourly, layers, neighbours, quality, reports, revisions
+from skyledger.operators import events, hourly, layers, neighbours, quality, reports, revisions
 from skyledger.operators.enrich import silver_enrich
 from skyledger.operators.rollup import daily_rollup, daily_rollup_in_zone
 from skyledger.plans import backfill as backfill_plans
 from skyledger.plans import incremental as inc
-from skyledger.plans import corrections, curation, queue, repair, replay
+from skyledger.plans import corrections, curation, gaps, queue, repair, replay
 from skyledger.plans.lake import Lake
 from skyledger.session import apply_job_conf, checkpoint_root
 from skyledger.sources import calls
@@ -395,6 +395,18 @@ def backfill_queue_query(spark, root, run_ts: dt.datetime = REPAIR_RUN_TS) -> Da
     return queue.work_off_requests(fresh_lake(spark, root), run_ts)
 
 
+def backfill_station_gaps_query(spark, root, run_ts: dt.datetime = REPAIR_RUN_TS) -> DataFrame:
+    """Fetch absent station-days from the recorded service and fill them in."""
+    lake = fresh_lake(spark, root, ["locations", "weather_raw", "weather_cleaned", "weather_daily", "run_audit", "service_responses"])
+    recorded = calls.recorded_calls(lake.read("service_responses"))
+    return gaps.fill_station_gaps(lake, recorded, calls.recorded_answers, run_ts)
+
+
+def regional_extreme_events_query(spark, root, radius_km: float = 200.0) -> DataFrame:
+    apply_job_conf(spark)
+    return events.regional_extreme_events(_t(spark, root, "weather_cleaned"), _t(spark, root, "locations"), radius_km)
+
+
 def rebuild_and_check_query(spark, root, first: dt.date | None = None, last: dt.date | None = None,
                             run_ts: dt.datetime = REPAIR_RUN_TS) -> DataFrame:
     return repair.rebuild_and_check(fresh_lake(spark, root), run_ts, first, last)

@@ -160,6 +160,15 @@ SERVICE_CALLS = T.StructType(
     ]
 )
 
+STATION_GAPS = T.StructType(
+    [
+        T.StructField("location_id", T.LongType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("reported_at", T.TimestampType()),
+        T.StructField("batch_day", T.DateType()),
+    ]
+)
+
 BACKFILL_OUTCOMES = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
@@ -200,6 +209,7 @@ TABLES = {
     "current_observations": CURRENT_OBSERVATIONS,
     "service_responses": SERVICE_RESPONSES,
     "service_calls": SERVICE_CALLS,
+    "station_gaps": STATION_GAPS,
     "backfill_outcomes": BACKFILL_OUTCOMES,
     "consolidated_readings": CONSOLIDATED_READINGS,
 }
@@ -218,6 +228,7 @@ PARTITIONS = {
     "run_audit": ["batch_day"],
     "backfill_requests": [],
     "payload_rejects": ["batch_day"],
+    "station_gaps": ["batch_day"],
     "weather_accepted": ["batch_day"],
     "weather_quarantine": ["batch_day"],
     "current_observations": ["obs_day"],

@@ -95,8 +95,8 @@ def _asked(transport: CallTransport, retries: int, backoff: float) -> Callable[[
 
 
 def land_calls(lake: Lake, calls: DataFrame, transport: CallTransport, run_ts: dt.datetime, retries: int = RETRIES,
-               backoff: float = 0.0) -> DataFrame:
-    """Make the calls that no earlier run made, land the answers as payloads and ingest them.
+               backoff: float = 0.0, ingest: bool = True) -> DataFrame:
+    """Make the calls that no earlier run made, land the answers as payloads and ingest them (unless told not to).
 
     ``calls`` has ``call_id``, ``batch_day``, ``endpoint``, ``stations`` and whatever the transport needs.
     The table ``service_calls`` lists each call and station with the payload it led to; ``payload_id``
@@ -123,6 +123,7 @@ def land_calls(lake: Lake, calls: DataFrame, transport: CallTransport, run_ts: d
             lake.replace_partitions(name, stable(old.select(*columns).unionByName(new.select(*columns))))
 
     made = run_recorded(lake, "fetch", run_label(run_ts), select, apply, ask)
-    ingest_payloads(lake, run_ts)
+    if ingest:
+        ingest_payloads(lake, run_ts)
     landed = lake.read("service_calls").join(made.select("call_id").distinct(), "call_id", "left_semi")
     return lake.read("payloads").join(landed.select("payload_id"), "payload_id", "left_semi").select(*schemas.column_names(schemas.PAYLOADS))
