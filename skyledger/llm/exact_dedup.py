@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.components import stored
+from skyledger.operators.components import stored
 from skyledger.llm.groups import join_groups
 
 #: Characters of a text that the first grouping looks at.

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.components import stored
+from skyledger.operators.components import stored
 from skyledger.session import checkpoint_root
 
 #: One-bit codes per vector.  Each leaves about 0.6 of the remaining norm over.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm import textscan as ts
-from skyledger.llm.components import stored
+from skyledger.operators.components import stored
 
 #: Phrases that count wherever their words stand next to each other.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm import textscan as ts
-from skyledger.llm.components import connected_components, stored
+from skyledger.operators.components import connected_components, stored
 
 #: Trees of the forest, and MinHash values in each tree's signature.
 TREES, DEPTH = 8, 8

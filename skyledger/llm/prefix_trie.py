@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.components import stored
+from skyledger.operators.components import stored
 from skyledger.llm.groups import join_groups
 
 #: Turns per block.

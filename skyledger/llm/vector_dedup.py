@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.components import connected_components, lowest_labels, stored
+from skyledger.operators.components import connected_components, lowest_labels, stored
 
 #: Vectors that are searched together, and pairs whose cosines are computed together.
 BLOCK, PAIRS = 256, 100_000
