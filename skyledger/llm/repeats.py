@@ -36,6 +36,8 @@ OTHERS = "others"
 NO_ID = np.iinfo(np.int64).max
 #: Windows of all fragments, copies included, that a task decides on together.
 WINDOWS_AT_ONCE = 1_000_000
+#: Distinct windows that an index gets at once, also where a single anchor has more.
+WINDOWS_INDEXED = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -211,9 +213,44 @@ def _decided(batch: pa.RecordBatch, what: Windows, index: Index, later_only: boo
         first = last
 
 
+def in_bands(batch: pa.RecordBatch, what: Windows, limit: int = WINDOWS_INDEXED) -> Iterator[pa.RecordBatch]:
+    """Cut the fragments of a shard with over ``limit`` distinct windows by the distance of these to their anchor.
+
+    Equal windows are equally far from their anchors, so each band can be decided on by itself.
+    """
+    count, lead = (batch.column(name).to_numpy().astype(np.int64) for name in ("count", "lead"))
+    data, offsets = ts.text_bytes(batch.column("fragment"))
+    filled = np.diff(offsets) > 0
+    total = int(count[filled].sum())
+    if total <= limit:
+        yield batch
+        return
+    words = ts.Words(data, offsets) if what.words else None
+    distances = what.size - what.gram + 1
+    width = max(1, distances * limit // total)
+    for nearest in range(0, distances, width):
+        begin, end = np.maximum(0, lead - nearest - width + 1), np.minimum(count, lead - nearest + 1)
+        rows = np.flatnonzero(begin < end)
+        if not len(rows):
+            continue
+        begin, size, own = begin[rows], (end - begin)[rows], np.flatnonzero(filled[rows])
+        # Copies of the fragment before them stay empty.
+        start, stop = np.zeros((2, len(rows)), np.int64)
+        if words:
+            unit = words.first[rows[own]] + begin[own]
+            start[own], stop[own] = words.start[unit], words.end[unit + size[own] + what.size - 2]
+        else:
+            start[own] = offsets[rows[own]] + begin[own]
+            stop[own] = start[own] + size[own] + what.size - 1
+        same = {name: batch.column(name).take(pa.array(rows)) for name in ("anchor", ROW, ID)}
+        first = batch.column("first").to_numpy()[rows] + begin
+        yield pa.record_batch({**same, "first": pa.array(first), "count": pa.array(size), "lead": pa.array(lead[rows] - begin), "fragment": ts.binary_column(data, start, stop)})
+
+
 def _shards(what: Windows, index: Index, later_only: bool, shard_windows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def decide(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _decided(pa.Table.from_batches(held).combine_chunks().to_batches()[0], what, index, later_only)
+        for band in in_bands(pa.Table.from_batches(held).combine_chunks().to_batches()[0], what):
+            yield from _decided(band, what, index, later_only)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, windows = [], 0
