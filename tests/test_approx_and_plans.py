@@ -75,3 +75,15 @@ def test_day_filter_prunes_partitions(spark, sf01, scratch):
     days = spark.createDataFrame([("2026-03-01",)], "day string").select(F.col("day").cast("date"))
     plan = plan_of(rollup_days(lake, days, F.current_timestamp()))
     assert "PartitionFilters: [isnotnull(day" in plan or "dynamicpruning" in plan.lower()
+
+
+def above_shuffles(plan):
+    """The steps that run after the last shuffle or broadcast: the first lines of a plan."""
+    lines = plan.splitlines()
+    return "\n".join(lines[: next(i for i, line in enumerate(lines) if "Exchange" in line)])
+
+
+def test_lists_of_absent_stations_are_formed_after_the_last_shuffle(spark, sf01):
+    plan = plan_of(Q.city_completeness_check_query(spark, sf01))
+    assert "array_except" in above_shuffles(plan)
+    assert "Generate" not in plan
