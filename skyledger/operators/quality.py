@@ -172,17 +172,16 @@ def duplicate_check(raw: DataFrame) -> DataFrame:
 
 def as_report(wide: DataFrame, keys: list[str]) -> DataFrame:
     """Five result rows per batch, one per check, from the wide form."""
-    entries = [
-        F.struct(
-            F.lit(stage).alias("stage"),
-            _status(F.col(f"{stage}_issues")).alias("status"),
-            F.col("rows_checked").alias("rows_checked"),
-            F.col(f"{stage}_issues").alias("issues_found"),
-            F.col(f"{stage}_details").alias("details"),
-        )
-        for stage in config.CHECK_STAGES
-    ]
-    return wide.select(*keys, "batch_day", F.inline(F.array(*entries)))
+    checks = wide.withColumn("stage", F.explode(F.array(*[F.lit(stage) for stage in config.CHECK_STAGES])))
+
+    def of_stage(part: str) -> Column:
+        return F.coalesce(*[F.when(F.col("stage") == stage, F.col(f"{stage}_{part}")) for stage in config.CHECK_STAGES])
+
+    issues = of_stage("issues")
+    return checks.select(
+        *keys, "batch_day", "stage", _status(issues).alias("status"), "rows_checked",
+        issues.alias("issues_found"), of_stage("details").alias("details"),
+    )
 
 
 def quality_report(raw: DataFrame, locations: DataFrame, keys: list[str] | None = None,

@@ -87,3 +87,9 @@ def test_lists_of_absent_stations_are_formed_after_the_last_shuffle(spark, sf01)
     plan = plan_of(Q.city_completeness_check_query(spark, sf01))
     assert "array_except" in above_shuffles(plan)
     assert "Generate" not in plan
+
+
+def test_verdict_forms_no_lists_of_absent_stations(spark, sf01):
+    plan = plan_of(Q.quality_verdict_query(spark, sf01))
+    assert "collect_list" not in plan and "array_except" not in plan
+    assert plan.count("Generate ") == 1
