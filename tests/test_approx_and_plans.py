@@ -89,6 +89,12 @@ def test_lists_of_absent_stations_are_formed_after_the_last_shuffle(spark, sf01)
     assert "Generate" not in plan
 
 
+def test_report_forms_lists_of_absent_stations_after_the_last_shuffle(spark, sf01):
+    plan = plan_of(Q.quality_report_query(spark, sf01))
+    assert "array_except" in above_shuffles(plan)
+    assert plan.count("Generate ") == 1
+
+
 def test_verdict_forms_no_lists_of_absent_stations(spark, sf01):
     plan = plan_of(Q.quality_verdict_query(spark, sf01))
     assert "collect_list" not in plan and "array_except" not in plan
