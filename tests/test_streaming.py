@@ -206,3 +206,22 @@ def test_live_layers_do_not_depend_on_arrival(spark, odd, scratch):
     got = jobs.read_output(spark, f"{scratch}/out", "weather_daily_live")
     columns = Q.schemas.column_names(Q.schemas.WEATHER_DAILY)
     assert sorted(map(repr, got.select(*columns).collect())) == expected
+
+
+def test_monitor_results_stay_small_with_many_absent_stations(spark, scratch):
+    """Made-up stations and batches: each of 200 batches holds one of 4000 stations and lists the others as absent."""
+    import glob
+    import hashlib
+
+    names = [hashlib.sha256(str(i).encode()).hexdigest()[:20] for i in range(4000)]
+    stations = spark.createDataFrame([(i, name, 1.0, 1.0) for i, name in enumerate(names)], schemas.LOCATIONS)
+    start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(start + dt.timedelta(minutes=i), names[i], start, *[1.0] * 13, start.date()) for i in range(200)]
+    out = os.path.join(scratch, "out")
+    land(spark.createDataFrame(rows, schemas.WEATHER_RAW), f"{scratch}/landing/weather_raw.parquet")
+    S.run_to_end(S.quality_monitor_stream(spark, f"{scratch}/landing", out, f"{scratch}/ckpt", stations))
+    S.flush_quality_monitor(spark, out, stations)
+    results = S.read_output(spark, out, "monitor_results").where("stage = 'city_completeness'")
+    assert {r.issues_found for r in results.collect()} == {3999} and results.count() == 200
+    stored = sum(map(os.path.getsize, glob.glob(f"{out}/monitor_results.parquet/*/*.parquet")))
+    assert stored * 10 < results.select(F.sum(F.length("details"))).first()[0]
