@@ -72,9 +72,11 @@ def fetched_rows(payloads: DataFrame, locations: DataFrame, days: DataFrame) ->
     """Raw rows a backfill lands for the given days: one chosen payload per location and day.
 
     The chosen payload is the valid one requested last (ties: greatest id).
-    Rows are stamped 00:00 at UTC+8 of their day, the mark of a backfilled batch.
+    Rows are stamped 00:00 at UTC+8 of their day, the mark of a backfilled batch.  The days,
+    bounded by the calendar, go to the payloads, so that no task gets all payloads of a day.
     """
-    wanted = payloads.join(days.select(F.col("day").alias("batch_day")), "batch_day", "left_semi")
+    listed = F.broadcast(days.select(F.col("day").alias("batch_day")).distinct())
+    wanted = payloads.join(listed, "batch_day", "left_semi")
     chosen = P.chosen_payloads(wanted, locations)
     rows = P.explode_payloads(chosen, locations).withColumn("ingested_at", W.local_midnight("batch_day"))
     return P.as_raw_rows(rows)

@@ -83,7 +83,7 @@ def work_off_requests(lake: Lake, run_ts: dt.datetime) -> DataFrame:
         raw = lake.rows_of_days("weather_raw", "batch_day", days.select(F.col("day").alias("batch_day")))
         cleaned = silver_enrich(raw, run_ts)
         replaced = days.where("replaced").select("day")
-        batch_days = replaced.select(F.col("day").alias("batch_day"))
+        batch_days = F.broadcast(replaced.select(F.col("day").alias("batch_day")))
         replace_cleaned_days(lake, replaced, cleaned.join(batch_days, "batch_day", "left_semi"))
         added = cleaned.join(batch_days, "batch_day", "left_anti")
         rewrite_cleaned(lake, added.select("ingested_at", "batch_day").distinct(), added)

@@ -95,7 +95,7 @@ def _land(lake: Lake, request_id: int, run_ts: dt.datetime, force: bool) -> Data
 def replace_cleaned_days(lake: Lake, days: DataFrame, enriched: DataFrame) -> DataFrame:
     """Make the cleaned rows of the given batch days exactly ``enriched``; other batch days are untouched."""
     enriched = stable(enriched)
-    batch_days = days.select(F.col("day").alias("batch_day"))
+    batch_days = F.broadcast(days.select(F.col("day").alias("batch_day")))
     old_parts = lake.read("weather_cleaned").join(batch_days, "batch_day", "left_semi").select("batch_day", "day")
     partitions = stable(old_parts.unionByName(enriched.select("batch_day", "day")).distinct())
     lake.replace_partitions("weather_cleaned", enriched, partitions)

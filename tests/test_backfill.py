@@ -12,6 +12,7 @@ from skyledger.operators.rollup import daily_rollup
 from skyledger.plans import repair
 from skyledger.plans.backfill import backfill_window, fetched_rows, planned_days
 from skyledger.plans.lake import Lake
+from skyledger.sources.tables import read_table
 
 UTC = dt.timezone.utc
 RUN = dt.datetime(2026, 5, 3, tzinfo=UTC)
@@ -91,3 +92,16 @@ def test_rebuild_leaves_raw_and_rebuilds_cleaned(spark, sf01, scratch):
     affected = sorted(set(days) | {d + dt.timedelta(days=1) for d in days})
     got = lake.read("weather_daily").where(F.col("day").isin(affected))
     assert rows_set(got) == rows_set(fresh_daily(lake, affected))
+
+
+def test_payloads_of_a_day_are_not_gathered_in_one_task(spark, sf01):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        payloads = read_table(spark, sf01, "payloads")
+        days = payloads.select(F.col("batch_day").alias("day")).distinct()
+        rows = fetched_rows(payloads, read_table(spark, sf01, "locations"), days)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin [batch_day" in plan and "SortMergeJoin [batch_day" not in plan
