@@ -10,7 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from skyledger.llm.mixing import mix_sources, with_draws
-from skyledger.llm.packing import pack_documents
+from skyledger.llm.packing import WordTokenizer, pack_documents
 from skyledger.llm.quality import judge_quality
 from skyledger.llm.sharding import shard_documents
 
@@ -66,3 +66,14 @@ def test_rows(spark, scratch):
         assert [o for o, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 256
     empty = docs.where("false")
     assert not any(x.count() for x in (judge_quality(empty), mix_sources(with_draws(empty)), shard_documents(empty), pack_documents(empty, file)))
+
+
+def test_tokenizer_keeps_only_words_that_came_back():
+    tokenizer = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    before = tokenizer.encode([b"the harbour", b"The zzyqx"]) + tokenizer.encode([b"the end"])
+    tokenizer.forget_rare()
+    assert set(tokenizer.known) == {b"the"}
+    assert tokenizer.encode([b"the harbour", b"The zzyqx"]) + tokenizer.encode([b"the end"]) == before
+    tokenizer.forget_rare()
+    tokenizer.forget_rare()
+    assert not tokenizer.known
